@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.catalog import tokens
+from marquee.functions.catalog import half_even_int, tokens
 
 
 def value_counts(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
@@ -68,3 +68,38 @@ def mode_value(df: DataFrame, col: str, by: Sequence[str] = (), out: str | None
     if not by:
         return counts.orderBy(*_order("count", col)).limit(1).select(F.col(col).alias(out))
     return top_k(counts, col, 1, by).select(*by, F.col(col).alias(out))
+
+
+def tagged(name: str, values: Column) -> Column:
+    """An array of (attribute, value) structs: ``name`` paired with each element of ``values``."""
+    return F.transform(values, lambda v: F.struct(F.lit(name).alias("attribute"),
+                                                  v.cast("string").alias("value")))
+
+
+def profiles_by(rows: DataFrame, keys: Sequence[str], lists: dict[str, Column],
+                length: str = "length") -> DataFrame:
+    """Per ``keys`` group: row count, the mode of each named list, and the rounded mean length.
+
+    ``lists`` maps an output name to an array column; every element counts
+    once, and the mode is the most frequent element, ties to the smallest
+    (NULL when the group has none).  All attributes, the row marker and the
+    lengths are exploded into one (attribute, value) stream and counted in a
+    single partial aggregation, so the whole profile takes two shuffles and no
+    join, however large a group is.  Output: keys, titles, one column per
+    list name, typical_length (half-to-even mean, 0 when no length).
+    """
+    marker = F.array(F.struct(F.lit("_row").alias("attribute"), F.lit(None).cast("string").alias("value")))
+    measured = tagged("_length", F.filter(F.array(F.col(length)), lambda v: v.isNotNull()))
+    stream = F.concat(marker, measured, *[tagged(name, values) for name, values in lists.items()])
+    counts = (rows.select(*keys, F.explode(stream).alias("p"))
+              .groupBy(*keys, F.col("p.attribute").alias("attribute"), F.col("p.value").alias("value"))
+              .count())
+    attr, cnt = F.col("attribute"), F.col("count")
+    modes = [F.min(F.when(attr == name, F.struct(F.negative(cnt).alias("n"), F.col("value").alias("v"))))
+             .getField("v").alias(name) for name in lists]
+    length_sum = F.sum(F.when(attr == "_length", F.col("value").cast("long") * cnt))
+    length_n = F.sum(F.when(attr == "_length", cnt))
+    out = counts.groupBy(*keys).agg(
+        F.sum(F.when(attr == "_row", cnt)).alias("titles"), *modes,
+        (length_sum / length_n).alias("_avg"))
+    return out.select(*keys, "titles", *lists.keys(), half_even_int("_avg").alias("typical_length"))
