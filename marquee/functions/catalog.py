@@ -106,3 +106,26 @@ def added_date(c: ColumnLike) -> Column:
     """
     text = F.trim(_col(c))
     return F.when(text.rlike(_ADDED_FORM), F.try_to_date(text, "MMMM d, yyyy"))
+
+
+def combinations(values: ColumnLike, k: int) -> Column:
+    """All ``k``-element combinations (k = 1, 2 or 3) of an array, as arrays in array order.
+
+    Combinations are made from positions, so a sorted, duplicate-free input
+    yields each set once, sorted.
+    """
+    arr = _col(values)
+    n = F.size(arr)
+
+    def after(i: Column) -> Column:
+        return F.slice(arr, i + 2, F.greatest(n - i - 1, F.lit(0)))
+
+    if k == 1:
+        return F.transform(arr, lambda a: F.array(a))
+    if k == 2:
+        return F.flatten(F.transform(arr, lambda a, i: F.transform(after(i), lambda b: F.array(a, b))))
+    if k == 3:
+        return F.flatten(F.flatten(F.transform(arr, lambda a, i: F.transform(
+            after(i), lambda b, j: F.transform(
+                F.slice(arr, i + j + 3, F.greatest(n - i - j - 2, F.lit(0))), lambda c: F.array(a, b, c))))))
+    raise ValueError("k must be 1, 2 or 3")
