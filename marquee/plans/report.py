@@ -13,6 +13,8 @@ titles for matching, and the newest match is a partial ``min`` aggregate.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -207,6 +209,13 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _write_all(sections: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write independent sections concurrently (one Spark job each) and read them back."""
+    with ThreadPoolExecutor(max_workers=max(1, len(sections))) as pool:
+        futures = {name: pool.submit(_write, df, f"{out_dir}/{name}") for name, df in sections.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_segment_report(titles: DataFrame, codes: DataFrame, out_dir: str) -> DataFrame:
     """Run the whole report and write every section as a Parquet table under ``out_dir``.
 
@@ -214,29 +223,31 @@ def write_segment_report(titles: DataFrame, codes: DataFrame, out_dir: str) -> D
     attribute frequencies, segment_profiles, concepts, recommendations and
     segment_report.  Each stage reads the previous stage's written table, so
     the catalog is scanned three times (types, frequencies with means, and
-    matching) and no stage recomputes another's lineage.
+    matching) and no stage recomputes another's lineage.  Sections that do
+    not depend on each other are written as concurrent jobs.
     """
     spark = titles.sparkSession
     valid = drop_blank(titles)
-    _write(type_counts(valid), f"{out_dir}/type_counts")
-
-    freq = _write(attribute_frequencies(valid, codes), f"{out_dir}/attribute_frequencies")
-    means = _write(segment_means(valid), f"{out_dir}/segment_means")
     settings = segment_settings(spark)
+    first = _write_all({"type_counts": type_counts(valid),
+                        "attribute_frequencies": attribute_frequencies(valid, codes),
+                        "segment_means": segment_means(valid)}, out_dir)
+    freq, means = first["attribute_frequencies"], first["segment_means"]
+
+    sections = {}
     for seg, label in ((MOVIE, "movie"), (SERIES, "series")):
-        for attribute, name in (("genre", "genre"), ("country", "country"), ("rating", "rating")):
-            ranking = (freq.where((F.col("type") == seg) & (F.col("attribute") == attribute)
-                                  & (F.col("rank") <= 10))
-                       .select(F.col("value").alias(name), "count"))
-            _write(ranking, f"{out_dir}/{label}_top_{attribute}s")
-        mean = (settings.where(F.col("type") == seg).join(means, "type", "left")
-                .select(*_mean_columns(F.col("avg_length"))))
-        _write(mean, f"{out_dir}/{label}_mean_length")
-
-    profiles = _write(profiles_from(freq, means, settings), f"{out_dir}/segment_profiles")
-    _write(concepts(profiles), f"{out_dir}/concepts")
-    picks = _write(recommendations(profile_matches(valid, profiles)), f"{out_dir}/recommendations")
-    return _write(report_rows(profiles, picks), f"{out_dir}/segment_report")
+        for attribute in ("genre", "country", "rating"):
+            sections[f"{label}_top_{attribute}s"] = (
+                freq.where((F.col("type") == seg) & (F.col("attribute") == attribute) & (F.col("rank") <= 10))
+                .select(F.col("value").alias(attribute), "count"))
+        sections[f"{label}_mean_length"] = (settings.where(F.col("type") == seg).join(means, "type", "left")
+                                            .select(*_mean_columns(F.col("avg_length"))))
+    sections["segment_profiles"] = profiles_from(freq, means, settings)
+    profiles = _write_all(sections, out_dir)["segment_profiles"]
+
+    second = _write_all({"concepts": concepts(profiles),
+                         "recommendations": recommendations(profile_matches(valid, profiles))}, out_dir)
+    return _write(report_rows(profiles, second["recommendations"]), f"{out_dir}/segment_report")
 
 
 # --- jobs over a folder of tables ---------------------------------------------
