@@ -68,10 +68,15 @@ class Texts:
         np.cumsum(flags, out=total[1:])
         return np.diff(total[self.rows])
 
-    def runs(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Runs of bytes flagged in ``inside``, never across rows: starts, ends, and the runs before each row."""
+    def runs(self, inside: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of bytes flagged in ``inside``, never across rows: starts, ends, and the runs before each row.
+
+        A run also ends before every position in ``cuts``.
+        """
         n = len(self.data)
         edges = self.rows[(self.rows > 0) & (self.rows < n)]
+        if cuts is not None:
+            edges = np.concatenate([edges, cuts])
         after = np.zeros(n, bool)
         after[1:] = inside[:-1]
         after[edges] = False
