@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marquee.llm.batches import map_texts
 from marquee.llm.components import connected_components
 from marquee.llm.marking import rows_in, rows_not_in
+from marquee.llm.meetings import CALL, meetings
 from marquee.llm.minhash import band_keys, different_shingles, fingerprints, signatures, text_words
 from marquee.llm.storage import saved
 from marquee.llm.words import Texts
@@ -111,21 +112,10 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     groups = saved(connected_components(keys.join(met, "key").select("a", F.col("rep").alias("b")))
                    .toDF("rep", "grp"), "groups")
 
-    n = F.col("count")
-    sizes = groups.groupBy("grp").count()
-    blocks = F.ceil(n / BLOCK).cast("int")
-    packs = F.lit(max(groups.count() // PACK, 1))
-    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    placed = (groups.join(sizes, "grp").withColumn("blocks", blocks).withColumn("own", own)
-              # a text meets every block of its group once, in the call named by both blocks
-              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-              .select("rep", "grp", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                      F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("grp"), packs)).otherwise(F.col("grp")).alias("pack"),
-                      (F.col("blocks") > 1).alias("large")))
     ids = groups.select(F.col("rep").alias("doc_id"))
     sets = map_texts(rows_in(docs.select("doc_id", "text"), ids, "doc_id"), ["doc_id"], _shingle_sets, "shingles array<long>")
-    pairs = (placed.join(sets.withColumnRenamed("doc_id", "rep"), "rep")
-             .groupBy("large", "pack", "i", "j").applyInPandas(_link_groups(similarity), "a long, b long"))
+    pairs = (meetings(groups, BLOCK, PACK).join(sets.withColumnRenamed("doc_id", "rep"), "rep")
+             .groupBy(*CALL).applyInPandas(_link_groups(similarity), "a long, b long"))
     classes = connected_components(pairs).toDF("rep", "component")
 
     of_text = texts.join(classes, "rep", "left").select("f1", "f2", F.coalesce("component", "rep").alias("class_id"))

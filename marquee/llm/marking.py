@@ -23,9 +23,10 @@ def _marked(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     # at most BITS / 64 rows, whatever the number of ids
     marks = (ids.select((bit / 64).cast("long").alias("_slot"), F.pmod(bit, F.lit(64)).cast("int").alias("_at"))
              .groupBy("_slot").agg(F.expr("bit_or(shiftleft(1L, _at))").alias("_mask")))
-    return (df.withColumn("_slot", (bit / 64).cast("long")).join(F.broadcast(marks), "_slot", "left")
-            .withColumn("_marked", F.coalesce(F.expr("_mask").bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit, F.lit(64)).cast("int"))) != 0, F.lit(False)))
-            .drop("_slot", "_mask"))
+    return (df.withColumns({"_slot": (bit / 64).cast("long"), "_at": F.pmod(bit, F.lit(64)).cast("int")})
+            .join(F.broadcast(marks), "_slot", "left")
+            .withColumn("_marked", F.expr("coalesce((_mask & shiftleft(1L, _at)) <> 0, false)"))
+            .drop("_slot", "_at", "_mask"))
 
 
 def rows_in(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
