@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from marquee.llm.words import Texts, slices
 
+ARROW = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(),
+         "array<long>": pa.list_(pa.int64()), "array<string>": pa.list_(pa.string())}
 Work = Callable[[Texts], dict[str, np.ndarray]]
 
 
@@ -20,14 +22,15 @@ def map_texts(df: DataFrame, keep: list[str], work: Work, added: str) -> DataFra
     named in ``added`` (a DDL string). Null texts arrive as empty ones.
     """
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keep).schema]
-    names = [part.split()[0] for part in added.split(", ")]
+    kinds = {name: ARROW[kind] for name, kind in (part.split() for part in added.split(", "))}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, stop, texts in slices(batch.column(batch.num_columns - 1)):
                 made = work(texts)
                 columns = [batch.column(i).slice(row, stop - row) for i in range(len(keep))]
-                yield pa.RecordBatch.from_arrays(columns + [pa.array(made[n]) for n in names], names=keep + names)
+                yield pa.RecordBatch.from_arrays(columns + [pa.array(made[name], kind) for name, kind in kinds.items()],
+                                                names=keep + list(kinds))
 
     return df.select(*keep, df["text"].alias("_text")).mapInArrow(run, ", ".join(fields + [added]))
 
