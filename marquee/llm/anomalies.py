@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import filter_texts, map_texts
 from marquee.llm.calibration import best_threshold
+from marquee.llm.samples import bounded_sample
 from marquee.llm.storage import saved
 from marquee.llm.words import NOT_SPACE, Texts, mix, span_hash, window_hash
 from marquee.sources.tables import read_table
@@ -186,7 +187,7 @@ def fit_quality_rules(counts: DataFrame, labels: DataFrame, sample: int = 20_000
     """
     labels = labels.where("quality is not null").groupBy("doc_id").agg((1 - F.min("quality")).alias("junk"))
     known = counts.join(labels, "doc_id")
-    rows = known.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample).select(*COUNTS).toPandas()
+    rows = bounded_sample(known, "doc_id", sample, seed).select(*COUNTS).toPandas()
     forest = grow_forest(features({c: rows[c].to_numpy() for c in COUNTS}), trees, points, seed)
 
     def score(batches):

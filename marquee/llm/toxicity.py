@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import filter_texts, map_texts
 from marquee.llm.calibration import best_threshold
+from marquee.llm.samples import bounded_sample
 from marquee.llm.storage import saved
 from marquee.llm.words import LETTER_BYTES, LOWER, Texts, span_hash
 from marquee.sources.tables import read_table
@@ -93,8 +94,8 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sam
     holds only one value of is predicted with that value's share.
     """
     categories = list(categories)
-    known = (labels.dropna(subset=categories).groupBy("doc_id").agg(*[F.max(c).cast("int").alias(c) for c in categories])
-             .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample))
+    known = labels.dropna(subset=categories).groupBy("doc_id").agg(*[F.max(c).cast("int").alias(c) for c in categories])
+    known = bounded_sample(known, "doc_id", sample, seed)
     # the sample's size is bounded, so its ids fit in every task
     texts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
     rows = saved(map_texts(texts, ["doc_id", *categories], _different_words, "words array<long>"), "labelled-words")

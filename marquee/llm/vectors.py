@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
 from marquee.llm.meetings import CALL, meetings
+from marquee.llm.samples import bounded_sample
 from marquee.llm.storage import saved
 from marquee.sources.tables import read_table
 
@@ -111,7 +112,7 @@ def _link_in_full(least: float):
 
 def _audit(units: DataFrame, groups: DataFrame, least: float, queries: int) -> float:
     """The share of a few vectors' true links, found by comparing them with all rows, that lie in one group."""
-    asked = units.orderBy(F.xxhash64("rep", F.lit(3)), "rep").limit(queries).select("rep", "unit").toPandas()
+    asked = bounded_sample(units, "rep", queries, seed=3).select("rep", "unit").toPandas()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
