@@ -16,7 +16,7 @@ import numpy as np
 
 from marquee.llm.words import LETTER_BYTES, LOWER, NOT_SPACE, Texts, span_hash
 
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 500_000
 JOINED_WORDS = 500
 PUNCTUATION = np.zeros(256, bool)
 PUNCTUATION[list(b".,;:!?")] = True

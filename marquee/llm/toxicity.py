@@ -159,8 +159,7 @@ def keep_civil_documents(docs: DataFrame, labels: DataFrame, clean_weight: float
     """The documents that aren't toxic, with all their columns."""
     labels = _label_categories(labels)
     chain = fit_chain(docs, labels, ["junk", "toxic"], **settings)
-    known = docs.select("doc_id", "text").join(labels.where("toxic is not null").select("doc_id"), "doc_id", "left_semi")
-    threshold = best_threshold(toxicity_scores(known, chain), labels, "p_toxic", "toxic", clean_weight, default=0.5)
+    threshold = best_threshold(toxicity_scores(docs, chain), labels, "p_toxic", "toxic", clean_weight, default=0.5)
     return filter_texts(docs, lambda texts: chain.probabilities(texts)["p_toxic"] < threshold)
 
 
