@@ -12,15 +12,22 @@ from marquee.llm.words import Texts, slices
 
 ARROW = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(),
          "array<long>": pa.list_(pa.int64()), "array<string>": pa.list_(pa.string())}
+ROWS = 1000
 Work = Callable[[Texts], dict[str, np.ndarray]]
 
 
+def _few_at_a_time(df: DataFrame) -> None:
+    """Hand ``ROWS`` rows to Python at once in this session: whole texts are long, and both sides hold a batch in memory."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS)
+
+
 def map_texts(df: DataFrame, keep: list[str], work: Work, added: str) -> DataFrame:
     """The columns ``keep`` of ``df`` with the columns that ``work`` makes of its ``text``.
 
     ``work`` gets some texts and returns one value per text for every column
     named in ``added`` (a DDL string). Null texts arrive as empty ones.
     """
+    _few_at_a_time(df)
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keep).schema]
     kinds = {name: ARROW[kind] for name, kind in (part.split() for part in added.split(", "))}
 
@@ -37,6 +44,7 @@ def map_texts(df: DataFrame, keep: list[str], work: Work, added: str) -> DataFra
 
 def filter_texts(df: DataFrame, wanted: Callable[[Texts], np.ndarray]) -> DataFrame:
     """The rows of ``df``, all columns unchanged, for whose ``text`` the function says True."""
+    _few_at_a_time(df)
     at = df.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
