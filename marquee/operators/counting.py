@@ -61,15 +61,6 @@ def with_rank(counts: DataFrame, value_col: str, by: Sequence[str],
     return counts.withColumn(rank_col, F.row_number().over(w))
 
 
-def mode_value(df: DataFrame, col: str, by: Sequence[str] = (), out: str | None = None) -> DataFrame:
-    """The most frequent non-NULL value of ``col`` per ``by`` group (ties to the smallest)."""
-    out = out or col
-    counts = df.where(F.col(col).isNotNull()).groupBy(*by, col).count()
-    if not by:
-        return counts.orderBy(*_order("count", col)).limit(1).select(F.col(col).alias(out))
-    return top_k(counts, col, 1, by).select(*by, F.col(col).alias(out))
-
-
 def tagged(name: str, values: Column) -> Column:
     """An array of (attribute, value) structs: ``name`` paired with each element of ``values``."""
     return F.transform(values, lambda v: F.struct(F.lit(name).alias("attribute"),

@@ -1,10 +1,10 @@
-"""Row filters and projections over catalog rows."""
+"""Row filters over catalog rows."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.catalog import is_valid_id
@@ -20,11 +20,6 @@ def drop_blank(df: DataFrame, col: str = "show_id") -> DataFrame:
     return df.where(is_valid_id(col))
 
 
-def blank_rows(df: DataFrame, col: str = "show_id") -> DataFrame:
-    """The complement of ``drop_blank``: rows with a NULL or blank ``col``."""
-    return df.where(~F.coalesce(is_valid_id(col), F.lit(False)))
-
-
 def segment(df: DataFrame, value: str, col: str = "type") -> DataFrame:
     """Rows whose ``col`` equals ``value`` exactly (case-sensitive, untrimmed)."""
     return df.where(F.col(col) == value)
@@ -44,15 +39,3 @@ def keep_allowed(df: DataFrame, col: str, vocabulary: DataFrame, vocab_col: str
     vocab_col = vocab_col or col
     allowed = vocabulary.select(F.col(vocab_col).alias("_allowed"))
     return df.join(allowed, F.col(col) == F.col("_allowed"), "left_semi")
-
-
-def containing(df: DataFrame, col: str, text: str) -> DataFrame:
-    """Rows whose ``col`` contains ``text`` as a literal, case-sensitive substring."""
-    return df.where(F.col(col).contains(text))
-
-
-def project(df: DataFrame, *cols: str | Column, **derived: Column) -> DataFrame:
-    """Add or replace derived columns, then select the output columns."""
-    if derived:
-        df = df.withColumns(derived)
-    return df.select(*cols) if cols else df

@@ -37,9 +37,3 @@ def newest_per_group(df: DataFrame, by: Sequence[str], year: str, ties: Sequence
     """Per group, the row with the greatest ``year`` (NULL last), then smallest ``ties``."""
     key = newest_key(F.col(year), [F.col(t) for t in ties])
     return pick_min(df, by, key, [F.col(c) for c in carry])
-
-
-def newest_row(df: DataFrame, year: str, ties: Sequence[str]) -> DataFrame:
-    """The single newest row (zero rows for empty input), as a top-1 sort."""
-    order = [F.col(year).desc_nulls_last()] + [F.col(t).asc_nulls_first() for t in ties]
-    return df.orderBy(*order).limit(1)

@@ -266,7 +266,7 @@ def longest_movies(titles: DataFrame, k: int = 20) -> DataFrame:
 # --- synopsis words ----------------------------------------------------------------------
 
 # A word: a maximal run of Unicode letters and digits.
-WORD_PATTERN = r"[\p{L}\p{N}]+"
+WORD_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
 def description_top_terms(titles: DataFrame, k: int = 50) -> DataFrame:

@@ -3,8 +3,8 @@
 Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), which
 merge map-side and keep a fixed-size state per group; quantiles use Spark's
 Greenwald-Khanna based ``percentile_approx``.  The sample is decided per row
-from a hash of the row's file and position, so it is the same rows whatever
-the cluster and partitioning.
+from a hash of the row's content, so it is the same rows wherever the table
+lies and however it is partitioned.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marquee.functions.catalog import combinations, decade, first_int, name_list, strict_int, token_list
 from marquee.functions.text import normal_title
 from marquee.operators.filters import SEGMENTS, drop_blank, in_segments
-from marquee.sources.tables import CATALOG_COLUMNS, read_catalog, table_path
+from marquee.sources.tables import CATALOG_COLUMNS, read_catalog
 
 # Relative standard deviation asked of the distinct-count sketches.
 DISTINCT_RSD = 0.01
@@ -69,27 +69,22 @@ def length_quantiles(titles: DataFrame, quantiles=QUANTILES, accuracy: int = 100
                          F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
-def sample_rows(rows: DataFrame, key: list, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each row with probability ``fraction``, decided by a hash of ``key`` and ``seed``.
+def segment_sample(titles: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible ``fraction`` sample of the valid rows.
 
-    ``key`` must tell rows apart (for a file table: file path and row index),
-    so repeated rows are decided independently and the same input and seed
-    give the same rows on any cluster.
+    Each row is drawn by a hash of its content, its number among exact copies
+    and ``seed``, so the same rows are kept wherever the table lies and however
+    it is split into files. Every row has the same chance, so each type value
+    is represented in proportion (a stratified sample with equal rates).
     """
-    draw = F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return rows.where(draw < F.lit(fraction))
-
-
-def segment_sample(spark: SparkSession, catalog_path: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible ``fraction`` sample of the valid rows of the catalog table at ``catalog_path``.
-
-    Every row has the same chance, so each type value is represented in
-    proportion (a stratified sample with equal rates).
-    """
-    raw = spark.read.parquet(catalog_path).select(
-        *CATALOG_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    kept = sample_rows(drop_blank(raw), [F.col("_file"), F.col("_row")], fraction, seed)
-    return kept.select(*CATALOG_COLUMNS)
+    rows = drop_blank(titles).select(*CATALOG_COLUMNS).withColumn("_content", F.xxhash64(*CATALOG_COLUMNS))
+    draw = F.pmod(F.xxhash64("_content", "_copy", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    wanted = (rows.groupBy("_content").count().withColumn("_copy", F.explode(F.expr("sequence(1L, count)")))
+              .where(draw < F.lit(fraction)).groupBy("_content").agg(F.count("*").alias("_wanted")))
+    # only the drawn contents are numbered, and all copies of one are alike
+    copies = Window.partitionBy("_content").orderBy("_content")
+    return (rows.join(wanted, "_content").withColumn("_n", F.row_number().over(copies))
+            .where(F.col("_n") <= F.col("_wanted")).select(*CATALOG_COLUMNS))
 
 
 def duplicate_title_groups(titles: DataFrame) -> DataFrame:
@@ -139,7 +134,7 @@ def approx_length_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def segment_sample_job(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    return segment_sample(spark, table_path(tables_dir, "catalog_titles"), seed=seed)
+    return segment_sample(read_catalog(spark, tables_dir), seed=seed)
 
 
 def duplicate_title_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,12 +43,19 @@ def ingest_csv_with_quarantine(spark: SparkSession, csv_dir: str, out_dir: str)
         *[F.when(~bad, F.col(c)).alias(c) for c in CATALOG_COLUMNS], CORRUPT_COLUMN, "source_file",
         F.when(bad, F.lit("quarantine")).otherwise(F.lit("loaded")).alias("disposition"))
     laid_out.write.mode("overwrite").partitionBy("disposition").parquet(f"{out_dir}/records")
-    return spark.read.parquet(f"{out_dir}/records/disposition=loaded").select(*CATALOG_COLUMNS)
+    return _loaded_records(spark, out_dir)
+
+
+def _loaded_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    columns = ", ".join(f"{c} string" for c in [*CATALOG_COLUMNS, "disposition"])
+    return (spark.read.schema(columns).parquet(f"{out_dir}/records").where("disposition = 'loaded'").select(*CATALOG_COLUMNS))
 
 
 def quarantined_records(spark: SparkSession, out_dir: str) -> DataFrame:
     """The records ``ingest_csv_with_quarantine`` set aside: raw text and source file."""
-    return spark.read.parquet(f"{out_dir}/records/disposition=quarantine").select(CORRUPT_COLUMN, "source_file")
+    # read as a part of the whole table: a clean delivery has no quarantine folder
+    return (spark.read.schema(f"{CORRUPT_COLUMN} string, source_file string, disposition string").parquet(f"{out_dir}/records")
+            .where("disposition = 'quarantine'").select(CORRUPT_COLUMN, "source_file"))
 
 
 def export_csv(titles: DataFrame, out_dir: str) -> DataFrame:

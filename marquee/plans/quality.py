@@ -31,15 +31,21 @@ def clean_load(titles: DataFrame, out_dir: str) -> DataFrame:
     One scan serves both tables: the rows are written once, partitioned by
     ``disposition``, so ``<out_dir>/catalog/disposition=cleaned`` is the
     cleaned catalog and ``<out_dir>/catalog/disposition=quarantine`` holds the
-    rows set aside; each folder reads as a table of its own.  Returns the
+    rows set aside; ``loaded_rows`` reads either.  Returns the
     cleaned catalog as read back from its table.
     """
     valid = F.coalesce(is_valid_id("show_id"), F.lit(False))
     flagged = titles.select(*CATALOG_COLUMNS).withColumn(
         "disposition", F.when(valid, F.lit("cleaned")).otherwise(F.lit("quarantine")))
     flagged.write.mode("overwrite").partitionBy("disposition").parquet(f"{out_dir}/catalog")
-    cleaned = f"{out_dir}/catalog/disposition=cleaned"
-    return titles.sparkSession.read.schema(titles.select(*CATALOG_COLUMNS).schema).parquet(cleaned)
+    return loaded_rows(titles.sparkSession, out_dir, "cleaned")
+
+
+def loaded_rows(spark: SparkSession, out_dir: str, disposition: str) -> DataFrame:
+    """The ``cleaned`` or ``quarantine`` rows that ``clean_load`` wrote; none if the delivery had none."""
+    columns = ", ".join(f"{c} string" for c in [*CATALOG_COLUMNS, "disposition"])
+    return (spark.read.schema(columns).parquet(f"{out_dir}/catalog").where(F.col("disposition") == disposition)
+            .select(*CATALOG_COLUMNS))
 
 
 def typed_catalog(titles: DataFrame, codes: DataFrame) -> DataFrame:

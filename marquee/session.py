@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,7 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the folder named by ``spark.checkpoint.dir``.  Only when the session
     has none is a folder under the SQL warehouse used, and it is then also
-    registered as the checkpoint folder so ``DataFrame.checkpoint`` works.
+    registered as the checkpoint folder so ``DataFrame.checkpoint`` works.  On
+    a cluster a warehouse on local disk is refused: executors can't share it.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -47,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_marquee_checkpoints"
+    if not re.match(r"local(\[|$)", sc.master) and (base.startswith("file:") or "://" not in base):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(base)
     return base
 

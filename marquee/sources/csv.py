@@ -8,7 +8,8 @@ delivery may order its columns differently.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,21 +27,35 @@ EMPTY_MARK = "
 CORRUPT_COLUMN = "_record"
 
 
-def header_columns(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the header of the CSV files at ``path`` (reads one line)."""
-    return spark.read.options(**CSV_OPTIONS).csv(path).columns
+def header_groups(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """The different headers of the CSV files at ``path``, each with its files.
+
+    The first line of every file is picked by one pass over the text; only the
+    file names and headers come to the driver.
+    """
+    lines = (spark.read.text(path).where("_metadata.file_block_start = 0")
+             .select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at")))
+    firsts = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    groups = firsts.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    return [(spark.read.options(**CSV_OPTIONS).csv(g["files"][0]).columns, g["files"]) for g in groups]
 
 
 def _string_schema(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-def _declared(spark: SparkSession, path: str, columns: Sequence[str]) -> list[str]:
-    header = header_columns(spark, path)
-    missing = [c for c in columns if c not in header]
-    if missing:
-        raise ValueError(f"CSV header at {path} lacks columns {missing}")
-    return header
+def _by_header(spark: SparkSession, path: str, columns: Sequence[str],
+               read: Callable[[list[str], list[str]], DataFrame]) -> DataFrame:
+    """Read the files of each header with ``read(header, files)`` and put the rows together."""
+    parts = []
+    for header, files in header_groups(spark, path):
+        missing = [c for c in columns if c not in header]
+        if missing:
+            raise ValueError(f"the CSV header of {files[0]} lacks columns {missing}")
+        parts.append(read(header, files))
+    if not parts:
+        raise ValueError(f"no CSV file at {path} has a header")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_catalog_csv(spark: SparkSession, path: str, multiline: bool = False,
@@ -51,9 +66,9 @@ def read_catalog_csv(spark: SparkSession, path: str, multiline: bool = False,
     field may span lines; the files are then split per file rather than per
     byte range.
     """
-    header = _declared(spark, path, columns)
-    reader = spark.read.schema(_string_schema(header)).options(**CSV_OPTIONS)
-    return reader.option("multiLine", str(multiline).lower()).csv(path).select(*columns)
+    options = CSV_OPTIONS | {"multiLine": str(multiline).lower()}
+    return _by_header(spark, path, columns, lambda header, files: (
+        spark.read.schema(_string_schema(header)).options(**options).csv(files).select(*columns)))
 
 
 def read_catalog_csv_checked(spark: SparkSession, path: str,
@@ -61,11 +76,10 @@ def read_catalog_csv_checked(spark: SparkSession, path: str,
     """Catalog rows with a record check: ``columns``, ``_record`` (the raw text of a
     record whose field count differs from the header's, else NULL) and
     ``source_file``."""
-    header = _declared(spark, path, columns)
-    schema = _string_schema([*header, CORRUPT_COLUMN])
-    rows = (spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).csv(path))
-    return rows.select(*columns, CORRUPT_COLUMN, F.col("_metadata.file_path").alias("source_file"))
+    options = CSV_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    return _by_header(spark, path, columns, lambda header, files: (
+        spark.read.schema(_string_schema([*header, CORRUPT_COLUMN])).options(**options).csv(files)
+        .select(*columns, CORRUPT_COLUMN, F.col("_metadata.file_path").alias("source_file"))))
 
 
 def write_catalog_csv(df: DataFrame, path: str) -> None:
@@ -81,8 +95,8 @@ def write_catalog_csv(df: DataFrame, path: str) -> None:
 
 def read_exported_csv(spark: SparkSession, path: str, columns: Sequence[str] = CATALOG_COLUMNS) -> DataFrame:
     """Read files written by ``write_catalog_csv``: NULL stays NULL and empty text stays empty."""
-    header = _declared(spark, path, columns)
-    rows = (spark.read.schema(_string_schema(header)).options(**CSV_OPTIONS).option("multiLine", "true")
-            .option("nullValue", "").option("emptyValue", EMPTY_MARK).csv(path))
+    options = CSV_OPTIONS | {"multiLine": "true", "nullValue": "", "emptyValue": EMPTY_MARK}
+    rows = _by_header(spark, path, columns, lambda header, files: (
+        spark.read.schema(_string_schema(header)).options(**options).csv(files).select(*columns)))
     return rows.select(*[F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
                          for c in columns])

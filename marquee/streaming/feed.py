@@ -26,11 +26,9 @@ from pyspark.sql.utils import AnalysisException
 
 from marquee.operators import changes as ch
 
-# Changes arrive at most this long after they were made; the watermark lets
-# them all in and bounds how long a seen change_id is remembered.
-ALLOWED_LATENESS = "3 days"
-EVENT_TIME = "_event_time"
-
+# Every change counts, however late it arrives, so each change_id seen is
+# remembered for good. This store keeps them on disk instead of in memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _epoch() -> Column:
@@ -55,39 +53,32 @@ def change_stream(spark: SparkSession, feed_dir: str, files_per_batch: int = 1)
 
 def run_available(writer, checkpoint_dir: str) -> None:
     """Start ``writer`` on everything that has landed, wait until it is processed, stop."""
+    spark = SparkSession.active()
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def _with_event_time(stream: DataFrame, lateness: str) -> DataFrame:
-    return stream.withColumn(EVENT_TIME, utc_instant(F.col("changed_at"))).withWatermark(EVENT_TIME, lateness)
-
-
 def stream_dedup(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str,
-                 lateness: str = ALLOWED_LATENESS, files_per_batch: int = 1) -> DataFrame:
-    """Append each change_id once to the clean feed table ``out_dir`` and return that table.
-
-    Copies of a change share its changed_at, so the event time is part of the
-    duplicate key and state older than the watermark is dropped.
-    """
+                 files_per_batch: int = 1) -> DataFrame:
+    """Append each change_id once to the clean feed table ``out_dir`` and return that table."""
     stream = change_stream(spark, feed_dir, files_per_batch)
-    columns = stream.columns
-    once = _with_event_time(stream, lateness).dropDuplicates(["change_id", EVENT_TIME]).select(*columns)
+    once = stream.dropDuplicates(["change_id"])
     run_available(once.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
                   checkpoint_dir)
     return spark.read.parquet(out_dir)
 
 
 def changes_per_hour(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str,
-                     lateness: str = ALLOWED_LATENESS, files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int = 1) -> DataFrame:
     """Distinct changes per one-hour event-time window and op, kept in the table ``out_dir``.
 
     Windows stay open for late changes; the table is rewritten with the full
     set of windows after every micro-batch (a year of hours per op is small).
     """
-    stream = _with_event_time(change_stream(spark, feed_dir, files_per_batch), lateness)
-    counts = (stream.dropDuplicates(["change_id", EVENT_TIME])
-              .groupBy(F.window(EVENT_TIME, "1 hour").alias("w"), "op")
+    stream = change_stream(spark, feed_dir, files_per_batch)
+    counts = (stream.dropDuplicates(["change_id"])
+              .groupBy(F.window(utc_instant(F.col("changed_at")), "1 hour").alias("w"), "op")
               .agg(F.count(F.lit(1)).alias("changes")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
