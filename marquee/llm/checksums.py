@@ -47,8 +47,8 @@ def crc32c(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     last = np.cumsum(blocks)
     padded = np.zeros(int(blocks.sum()) * 4 * WORDS, np.uint8)
     begin = last * 4 * WORDS - size  # records end with a block; zeros before them change nothing
-    inner = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
-    padded[inner + np.repeat(begin, size)] = data[inner + np.repeat(start, size)]
+    for to, a, b in zip(begin.tolist(), start.tolist(), end.tolist()):
+        padded[to:to + b - a] = data[a:b]
     padded[begin[:, None] + np.arange(4)] ^= 255
     value = _apply(SHIFTS[0], padded.view("<u4").reshape(-1, WORDS))
     for shift in SHIFTS[:-1]:

@@ -68,21 +68,18 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1)
                 for row, stop, texts in slices(batch.column(1)):
                     found, first = encode.encode(texts)
                     size = np.diff(first) + 1
-                    flat = np.full(int(size.sum()), end_id, f"<u{id_bytes}")
-                    flat[np.arange(len(found)) + np.repeat(np.arange(len(size)), size - 1)] = found
+                    flat = np.insert(found, first[1:], end_id).astype(f"<u{id_bytes}").tobytes()
                     end = np.cumsum(size * id_bytes + 8)
                     start = end - size * id_bytes - 8
-                    payload = np.empty(int(end[-1]), np.uint8)
-                    heads = (start[:, None] + np.arange(8)).ravel()
-                    body = np.ones(len(payload), bool)
-                    body[heads] = False
-                    payload[heads], payload[body] = doc_id[row:stop].view(np.uint8), flat.view(np.uint8)
+                    cut = [0, *np.cumsum(size * id_bytes).tolist()]
+                    payload = np.frombuffer(b"".join(part for i, a, b in zip(doc_id[row:stop], cut, cut[1:])
+                                                     for part in (i.tobytes(), flat[a:b])), np.uint8)
                     entry = np.empty(len(size), INDEX)
                     entry["doc_id"], entry["size"] = doc_id[row:stop], end - start
                     entry["at"] = at + start + (HEAD + TAIL) * np.arange(len(size))
                     index.write(entry.tobytes())
                     out.write(framed := _frame(payload, start, end))
-                    at, ids, records = at + len(framed), ids + len(flat), records + len(size)
+                    at, ids, records = at + len(framed), ids + int(size.sum()), records + len(size)
         for kind in ("records", "index"):
             store.move(f"{mine}.{kind}", f"{name}.{kind}")
         yield pa.RecordBatch.from_pylist([{"part": part, "file": f"{folder}/part-{part:06d}", "id_bytes": id_bytes,
