@@ -92,19 +92,30 @@ def _lists(pairs: DataFrame) -> DataFrame:
             .where(F.col("place") <= NEIGHBOURS).drop("place"))
 
 
+def _smallest_reached(close: np.ndarray) -> np.ndarray:
+    """For each row the smallest index that it reaches over the links in ``close``."""
+    label = np.arange(len(close))
+    while True:
+        low = np.minimum(np.where(close, label[None, :], len(close)).min(axis=1), label)
+        if (low == label).all():
+            return label
+        label = low
+
+
 def _link_in_full(least: float):
-    """Exact links within each call: how many every vector has (copies counted), and the smallest one linked."""
+    """Exact links within each call: how many every vector has (copies counted), and the smallest id reached over them."""
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         made = []
         for _, group in rows.groupby("grp", sort=False):
+            group = group.sort_values("rep")
             x, ids, own = np.stack(group["unit"].to_list()), group["rep"].to_numpy(), group["own"].to_numpy()
             close = x @ x.T >= least
             np.fill_diagonal(close, False)
             if group["i"].iat[0] != group["j"].iat[0]:
                 close &= own[:, None] != own[None, :]
             made.append(pd.DataFrame({"rep": ids, "links": close @ group["copies"].to_numpy(),
-                                      "low": np.where(close, ids[None, :], ids[:, None]).min(axis=1)}))
+                                      "low": ids[_smallest_reached(close)]}))
         return pd.concat(made)
 
     return link

@@ -59,3 +59,12 @@ def test_linked_vectors(spark):
     label = classes(301, lambda i, j: close[i, j])
     assert all((got[i].n_links, got[i].component_id) == (close[i].sum() - 1, label[i]) for i in range(301))
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(301, 307))
+
+
+def test_vectors_linked_through_a_larger_id(spark):
+    angles = np.radians([0, 30, 15, 90, 135, 120, 105])  # 15 degrees apart are linked, 30 are not
+    rows = [(i, [float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angles)]
+    got = vectors.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {
+        0: (1, 0, True), 1: (1, 0, False), 2: (2, 0, False),
+        3: (1, 3, True), 4: (1, 3, False), 5: (2, 3, False), 6: (2, 3, False)}
