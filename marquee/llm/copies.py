@@ -30,10 +30,22 @@ SLICE = 4096
 
 
 def _sketch(texts: Texts) -> dict[str, list | np.ndarray]:
-    """Fingerprint and band keys. A text without words gets nulls and no keys: it is nobody's copy."""
+    """Fingerprint and band keys. A text without words gets nulls and no keys: it is nobody's copy.
+
+    Shingles weigh more the more often they occur. A text that repeats some has
+    the keys of equal weights too, so that it meets copies that repeat others;
+    without repeats both are the same.
+    """
     words, first = text_words(texts)
     hashes, row, times = different_shingles(words, first)
-    keys = band_keys(signatures(hashes, row, 1 + np.log(times), len(texts), BANDS * ROWS), ROWS)
+    keys = list(band_keys(signatures(hashes, row, 1 + np.log(times), len(texts), BANDS * ROWS), ROWS))
+    repeating = np.unique(row[times > 1])
+    if len(repeating):
+        theirs = np.isin(row, repeating)
+        hashes, row = hashes[theirs], np.searchsorted(repeating, row[theirs])
+        equal = band_keys(signatures(hashes, row, np.ones(len(row)), len(repeating), BANDS * ROWS), ROWS)
+        for i, more in zip(repeating, equal):
+            keys[i] = np.union1d(keys[i], more)
     one, two = fingerprints(words, first)
     some = np.diff(first) > 0
     return {"f1": [int(x) if ok else None for x, ok in zip(one, some)],

@@ -44,6 +44,16 @@ def test_duplicate_classes(make_docs, monkeypatch):
     assert copies.duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_copies_that_repeat_a_passage(make_docs):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(60):  # made up: the second text says its first fifth fifty times and ends in words of its own
+        words = prose(rng, 200).split()
+        texts += [" ".join(words), " ".join(words[:40] * 50 + words[:180] + prose(rng, 8).split())]
+    got = {r.doc_id: r.class_id for r in copies.duplicate_classes(make_docs(texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(120)}
+
+
 def test_linked_vectors(spark):
     rng = np.random.default_rng(5)
     x = rng.standard_normal((300, 16))
