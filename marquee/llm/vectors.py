@@ -53,36 +53,60 @@ def _cells(bits: int, seed: int):
     return run
 
 
-def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare neighbouring rows with the same ``meet`` in blocks; each keeps its nearest ones."""
-    for batch in batches:
-        meet, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        codes = batch.column(2).to_pylist()
-        edges = np.append(np.flatnonzero(np.diff(meet, prepend=meet[0] - 1)), len(meet))
-        found: list[tuple] = []
-        for low, high in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            for a in range(low, high, BLOCK):
-                b = min(a + BLOCK, high)
-                if b - a < 2 or len({len(c) for c in codes[a:b]}) > 1:
-                    continue
-                x = np.frombuffer(b"".join(codes[a:b]), np.int8).reshape(b - a, -1).astype(np.float32)
-                x /= np.linalg.norm(x, axis=1, keepdims=True)
-                cosine = x @ x.T
-                mine = ids[a:b]
-                cosine[mine[:, None] == mine[None, :]] = -2
-                k = min(NEIGHBOURS, b - a - 1)
-                near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-                found.append((np.repeat(mine, k), mine[near].ravel(), np.take_along_axis(cosine, near, 1).ravel()))
-        if found:
-            a, b, cosine = (np.concatenate(x) for x in zip(*found))
-            yield pa.RecordBatch.from_pydict({"a": a, "b": b, "cosine": cosine.astype(float)})
-
-
-def _compare(rows: DataFrame) -> DataFrame:
+def _smallest_reached(close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the smallest index that it reaches over the links in ``close``, and the first step on a way there."""
+    label = step = np.arange(len(close))
+    while True:
+        reached = np.where(close, label[None, :], len(close))
+        low = reached.min(axis=1)
+        nearer = low < label
+        if not nearer.any():
+            return label, step
+        step = np.where(nearer, reached.argmin(axis=1), step)
+        label = np.where(nearer, low, label)
+
+
+def _nearest(least: float):
+    """Compare neighbouring rows with the same ``meet`` in blocks; each keeps its nearest ones.
+
+    Near ones of its own group can fill a vector's places. One more link each,
+    towards the smallest vector reached over cosines of ``least`` or more, holds
+    together all that are linked in the block.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            meet, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            codes = batch.column(2).to_pylist()
+            edges = np.append(np.flatnonzero(np.diff(meet, prepend=meet[0] - 1)), len(meet))
+            found: list[tuple] = []
+            for low, high in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                for a in range(low, high, BLOCK):
+                    b = min(a + BLOCK, high)
+                    if b - a < 2 or len({len(c) for c in codes[a:b]}) > 1:
+                        continue
+                    x = np.frombuffer(b"".join(codes[a:b]), np.int8).reshape(b - a, -1).astype(np.float32)
+                    x /= np.linalg.norm(x, axis=1, keepdims=True)
+                    cosine = x @ x.T
+                    mine = ids[a:b]
+                    cosine[mine[:, None] == mine[None, :]] = -2
+                    k = min(NEIGHBOURS, b - a - 1)
+                    near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
+                    _, step = _smallest_reached(cosine >= least)
+                    near = np.column_stack([near, step])
+                    found.append((np.repeat(mine, k + 1), mine[near].ravel(), np.take_along_axis(cosine, near, 1).ravel()))
+            if found:
+                a, b, cosine = (np.concatenate(x) for x in zip(*found))
+                yield pa.RecordBatch.from_pydict({"a": a, "b": b, "cosine": cosine.astype(float)})
+
+    return run
+
+
+def _compare(rows: DataFrame, least: float) -> DataFrame:
     """Neighbours found among the rows that share ``meet``; a large group is spread over many tasks."""
     order = F.xxhash64("id", "meet")
     return (rows.select("meet", "id", "code").repartitionByRange("meet", order).sortWithinPartitions("meet", order)
-            .mapInArrow(_nearest, PAIR))
+            .mapInArrow(_nearest(least), PAIR))
 
 
 def _lists(pairs: DataFrame) -> DataFrame:
@@ -92,16 +116,6 @@ def _lists(pairs: DataFrame) -> DataFrame:
             .where(F.col("place") <= NEIGHBOURS).drop("place"))
 
 
-def _smallest_reached(close: np.ndarray) -> np.ndarray:
-    """For each row the smallest index that it reaches over the links in ``close``."""
-    label = np.arange(len(close))
-    while True:
-        low = np.minimum(np.where(close, label[None, :], len(close)).min(axis=1), label)
-        if (low == label).all():
-            return label
-        label = low
-
-
 def _link_in_full(least: float):
     """Exact links within each call: how many every vector has (copies counted), and the smallest id reached over them."""
 
@@ -115,7 +129,7 @@ def _link_in_full(least: float):
             if group["i"].iat[0] != group["j"].iat[0]:
                 close &= own[:, None] != own[None, :]
             made.append(pd.DataFrame({"rep": ids, "links": close @ group["copies"].to_numpy(),
-                                      "low": ids[_smallest_reached(close)]}))
+                                      "low": ids[_smallest_reached(close)[0]]}))
         return pd.concat(made)
 
     return link
@@ -169,7 +183,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, rounds: int = 2, re
                   .select("rep", "copies", "embedding").mapInPandas(unit, "rep long, copies long, unit array<double>"), "unit-vectors")
     bits = max(int(np.ceil(np.log2(max(units.count() / CELL, 1)))), 1)
     cells = _cells(bits, seed)
-    found = saved(_compare(units.select("rep", "unit").mapInPandas(cells, "meet long, id long, code binary")), "neighbours")
+    found = saved(_compare(units.select("rep", "unit").mapInPandas(cells, "meet long, id long, code binary"), cosine - SLACK), "neighbours")
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
@@ -188,7 +202,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, rounds: int = 2, re
         guests = lists.select(F.col("a").alias("meet"), F.col("b").alias("id")).union(lists.select("b", "a"))
         guests = guests.union(codes.select("id", "id")).distinct()
         links = found.where(F.col("cosine") >= cosine - SLACK)
-        found = saved(_compare(guests.join(codes, "id")).union(lists).union(links).groupBy("a", "b")
+        found = saved(_compare(guests.join(codes, "id"), cosine - SLACK).union(lists).union(links).groupBy("a", "b")
                       .agg(F.max("cosine").alias("cosine")), "neighbours")
         done += 1
 

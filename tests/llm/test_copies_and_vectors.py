@@ -78,3 +78,13 @@ def test_vectors_linked_through_a_larger_id(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {
         0: (1, 0, True), 1: (1, 0, False), 2: (2, 0, False),
         3: (1, 3, True), 4: (1, 3, False), 5: (2, 3, False), 6: (2, 3, False)}
+
+
+def test_links_between_tight_groups(spark):
+    rng = np.random.default_rng(9)
+    x = np.zeros((40, 16))
+    x[:, 0], x[20:, 1] = 1, np.tan(np.arccos(0.953))  # all are linked, but each one's nearest are in its own half
+    x += 1e-4 * rng.standard_normal(x.shape)
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    got = vectors.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(39, 0)}
