@@ -4,7 +4,8 @@ Every vector keeps a short list of its nearest neighbours. The lists start from
 random hyperplane cells and improve by joins: whoever shares a neighbour is
 compared. A list full of vectors above the threshold is too short; it is
 enlarged to all vectors reachable over such links, which are compared in full
-and in double precision. An audit against all rows tells if more rounds are due.
+and in double precision. An audit against all rows tells if more rounds are due; those
+bring new random cells too.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from marquee.llm.storage import saved
 from marquee.sources.tables import read_table
 
 NEIGHBOURS = 8
-TABLES = 12
+TABLES = 12  # at least
+MEET = 0.99  # chance that two vectors just above the threshold share a cell in some table
 CELL = 96  # vectors wanted in a hyperplane cell
 BLOCK = 256
 SLACK = 0.01  # the search works on bytes; its cosines are this exact at least
@@ -36,18 +38,24 @@ def _bytes_of(x: np.ndarray) -> np.ndarray:
     return np.round(x * (127 / np.abs(x).max(axis=1, keepdims=True))).astype(np.int8)
 
 
-def _cells(bits: int, seed: int):
+def _tables(bits: int, cosine: float) -> int:
+    """Tables of ``bits`` hyperplanes that vectors with this ``cosine`` need to share a cell with the chance ``MEET``."""
+    shared = (1 - np.arccos(np.clip(cosine, -0.999, 0.999)) / np.pi) ** bits
+    return max(TABLES, int(np.ceil(np.log1p(-MEET) / np.log1p(-shared))))
+
+
+def _cells(bits: int, tables: int, seed: int):
     """For each vector a row per table, with the cell that random hyperplanes put it in."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for size, part in rows.groupby(rows["unit"].map(len), sort=False):
                 x = np.stack(part["unit"].to_list())
-                planes = np.random.default_rng([seed, size]).standard_normal((size, TABLES * bits))
-                side = (x @ planes > 0).reshape(len(x), TABLES, bits)
-                cell = side @ (1 << np.arange(bits)) + (np.arange(TABLES) << bits)
+                planes = np.random.default_rng([seed, size]).standard_normal((size, tables * bits))
+                side = (x @ planes > 0).reshape(len(x), tables, bits)
+                cell = side @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
                 code = [v.tobytes() for v in _bytes_of(x)]
-                for t in range(TABLES):
+                for t in range(tables):
                     yield pd.DataFrame({"meet": cell[:, t] * 100_000 + size, "id": part["rep"].to_numpy(), "code": code})
 
     return run
@@ -136,7 +144,11 @@ def _link_in_full(least: float):
 
 
 def _audit(units: DataFrame, groups: DataFrame, least: float, queries: int) -> float:
-    """The share of a few vectors' true links, found by comparing them with all rows, that lie in one group."""
+    """The share of its true links that a vector has within its group, on average over a few compared with all rows.
+
+    Vectors with few links and with many have averages of their own, so that a
+    dense group can't hide what small ones lack; the lower one counts.
+    """
     asked = bounded_sample(units, "rep", queries, seed=3).select("rep", "unit").toPandas()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,8 +161,10 @@ def _audit(units: DataFrame, groups: DataFrame, least: float, queries: int) -> f
 
     links = units.select("rep", "unit").mapInPandas(run, "a long, b long").where("a <> b")
     held = (links.join(groups.toDF("a", "ga"), "a", "left").join(groups.toDF("b", "gb"), "b", "left")
-            .agg(F.count("*").alias("n"), F.count_if(F.col("ga") == F.col("gb")).alias("found")).first())
-    return held["found"] / held["n"] if held["n"] else 1.0
+            .groupBy("a").agg(F.count("*").alias("n"), F.count_if(F.col("ga") == F.col("gb")).alias("found"))
+            .groupBy(F.col("n") > NEIGHBOURS).agg(F.avg(F.col("found") / F.col("n")).alias("share"))
+            .agg(F.min("share")).first()[0])
+    return 1.0 if held is None else held
 
 
 def linked_vectors(vectors: DataFrame, cosine: float = 0.95, rounds: int = 2, recall: float = 0.98,
@@ -159,9 +173,10 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, rounds: int = 2, re
 
     Returns for every row ``vec_id``, ``n_links`` (other vectors linked to it),
     ``component_id`` (the smallest id reachable over links), ``kept`` (true for
-    that vector) and ``recall``, the audited share of links found. After
-    ``rounds`` neighbour joins, further ones follow while the audit of
-    ``queries`` vectors finds less than ``recall``, up to ``most_rounds``.
+    that vector) and ``recall``, the audited share of a vector's links found.
+    After ``rounds`` neighbour joins, further ones with new random cells follow
+    while the audit of ``queries`` vectors finds less than ``recall``. If that
+    still holds after ``most_rounds``, it is an error.
 
     Equal vectors are compared once. Vectors that are null, zero, or hold null
     or non-finite components link with nothing, as do those of other lengths.
@@ -182,8 +197,13 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, rounds: int = 2, re
     units = saved(named.join(copies.select(F.col("rep").alias("vec_id"), "rep", "copies"), "vec_id")
                   .select("rep", "copies", "embedding").mapInPandas(unit, "rep long, copies long, unit array<double>"), "unit-vectors")
     bits = max(int(np.ceil(np.log2(max(units.count() / CELL, 1)))), 1)
-    cells = _cells(bits, seed)
-    found = saved(_compare(units.select("rep", "unit").mapInPandas(cells, "meet long, id long, code binary"), cosine - SLACK), "neighbours")
+    tables = _tables(bits, cosine)
+
+    def met_in_cells(seed: int) -> DataFrame:
+        cells = units.select("rep", "unit").mapInPandas(_cells(bits, tables, seed), "meet long, id long, code binary")
+        return _compare(cells, cosine - SLACK)
+
+    found = saved(met_in_cells(seed), "neighbours")
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
@@ -196,13 +216,18 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, rounds: int = 2, re
         if done >= rounds:
             groups = saved(connected_components(found.where(F.col("cosine") >= cosine - SLACK)).toDF("rep", "grp"), "linked-groups")
             share = _audit(units, groups, cosine, queries)
-            if share >= recall or done >= most_rounds:
+            if share >= recall:
                 break
+            if done >= most_rounds:
+                raise RuntimeError(f"only {share:.3f} of a vector's links are found after {done} rounds, not {recall}")
         # all neighbours of a vector, in either direction, meet there with it
         guests = lists.select(F.col("a").alias("meet"), F.col("b").alias("id")).union(lists.select("b", "a"))
         guests = guests.union(codes.select("id", "id")).distinct()
         links = found.where(F.col("cosine") >= cosine - SLACK)
-        found = saved(_compare(guests.join(codes, "id"), cosine - SLACK).union(lists).union(links).groupBy("a", "b")
+        met = _compare(guests.join(codes, "id"), cosine - SLACK)
+        if done >= rounds:
+            met = met.union(met_in_cells(seed + done))
+        found = saved(met.union(lists).union(links).groupBy("a", "b")
                       .agg(F.max("cosine").alias("cosine")), "neighbours")
         done += 1
 

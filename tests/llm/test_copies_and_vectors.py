@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from llm_prose import prose
 from marquee.llm import copies, vectors
@@ -88,3 +89,27 @@ def test_links_between_tight_groups(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
     got = vectors.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {(r.n_links, r.component_id) for r in got} == {(39, 0)}
+
+
+def test_lost_pairs_are_found_by_new_cells_or_an_error(spark, monkeypatch):
+    x = np.random.default_rng(10).standard_normal((260, 16))
+    x[:100] = x[0] + 0.01 * x[:100]  # a dense group, and 80 pairs
+    x[180:] = x[100:180] + 0.01 * x[180:]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    made = vectors._cells
+
+    def poor_at_first(bits, tables, seed):  # the first cells hold the dense group only
+        cells = made(bits, tables, seed)
+        return cells if seed > 7 else lambda batches: cells(b[b["rep"] < 100] for b in batches)
+
+    monkeypatch.setattr(vectors, "_cells", poor_at_first)
+    with pytest.raises(RuntimeError, match="links are found"):
+        vectors.linked_vectors(rows, rounds=0, most_rounds=0)
+    got = {r.vec_id: r.component_id for r in vectors.linked_vectors(rows, rounds=0).collect()}
+    assert got == {i: 0 if i < 100 else i if i < 180 else i - 80 for i in range(260)}
+
+
+def test_more_hyperplanes_need_more_tables():
+    for bits in (1, 10, 17, 19, 25):
+        shared = (1 - np.arccos(0.95) / np.pi) ** bits
+        assert 1 - (1 - shared) ** vectors._tables(bits, 0.95) >= 0.99
