@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,8 @@ REPEAT_WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-COUNTS = BASE + ["n_capitals", "n_marks"]
+COUNTS = BASE + ["n_capitals", "n_marks", "n_echoes"]
+MOST_JUNK = 0.05  # share of junk among the documents that the forest learns from
 COUNTS_DDL = ", ".join(f"{name} long" for name in COUNTS)
 
 
@@ -59,6 +61,8 @@ def rule_counts(texts: Texts) -> dict[str, np.ndarray]:
     same = np.diff(keys[order]) == 0
     twice = np.zeros(len(at), bool)
     twice[order[1:][same]] = twice[order[:-1][same]] = True
+    echo = np.zeros(len(words) + 1, np.int64)
+    np.cumsum((words[1:] == words[:-1]) & (np.diff(_row_of(first)) == 0), out=echo[2:])
     cover = np.zeros(len(words) + REPEAT_WINDOW + 1, np.int64)
     cover[at[twice]] += 1
     cover[at[twice] + REPEAT_WINDOW] -= 1
@@ -79,6 +83,7 @@ def rule_counts(texts: Texts) -> dict[str, np.ndarray]:
         "n_repeat_words": np.diff(repeated[first]),
         "n_capitals": texts.per_row(CAPITALS[data]),
         "n_marks": texts.per_row(MARKS[data]),
+        "n_echoes": np.diff(echo[first]),
     }
 
 
@@ -89,15 +94,16 @@ def base_failed(counts: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def features(counts: dict[str, np.ndarray]) -> np.ndarray:
-    """One row of rates per text: they compare texts of any length. Repeats have a rule of their own."""
+    """One row of rates per text: they compare texts of any length. On a log scale, small rates differ as well as large ones."""
     words = np.maximum(counts["n_words"], 1)
     chars = np.maximum(counts["word_chars"], 1)
-    return np.column_stack([
+    return np.log(0.01 + np.column_stack([
         counts["word_chars"] / words,
         counts["n_symbols"] / words,
         counts["n_capitals"] / chars,
         counts["n_marks"] / words,
-    ])
+        counts["n_echoes"] / words,
+    ]))
 
 
 def _usual_depth(n: int | np.ndarray) -> np.ndarray:
@@ -176,10 +182,13 @@ class QualityRules:
         return counts | {"base_failed": failed, "anomaly": score, "kept": ~failed & (score < self.threshold)}
 
 
-def fit_quality_rules(counts: DataFrame, labels: DataFrame, sample: int = 20_000, trees: int = 200,
-                      points: int = 64, clean_weight: float = 20.0, seed: int = 7) -> QualityRules:
+def fit_quality_rules(counts: DataFrame, labels: DataFrame, sample: int = 20_000, trees: int = 500,
+                      points: int = 128, clean_weight: float = 20.0, seed: int = 7) -> QualityRules:
     """Fit a forest on at most ``sample`` labelled documents; set its threshold by all of them.
 
+    Junk is easy to isolate only while it is rare, so the forest sees no more
+    of it than ``MOST_JUNK`` of its documents.
+
     ``counts`` has ``doc_id`` and the columns ``COUNTS``; ``labels`` has
     ``doc_id`` and ``quality`` (1: fine, 0: junk, null: not labelled). A clean
     document lost weighs as much as ``clean_weight`` junk ones missed. With no
@@ -187,7 +196,10 @@ def fit_quality_rules(counts: DataFrame, labels: DataFrame, sample: int = 20_000
     """
     labels = labels.where("quality is not null").groupBy("doc_id").agg((1 - F.min("quality")).alias("junk"))
     known = counts.join(labels, "doc_id")
-    rows = bounded_sample(known, "doc_id", sample, seed).select(*COUNTS).toPandas()
+    rows = bounded_sample(known, "doc_id", sample, seed).select("junk", *COUNTS).toPandas()
+    clean, junk = rows[rows["junk"] == 0], rows[rows["junk"] != 0]
+    if len(clean):
+        rows = pd.concat([clean, junk.head(int(len(clean) * MOST_JUNK / (1 - MOST_JUNK)))])
     forest = grow_forest(features({c: rows[c].to_numpy() for c in COUNTS}), trees, points, seed)
 
     def score(batches):
@@ -203,7 +215,8 @@ def fit_quality_rules(counts: DataFrame, labels: DataFrame, sample: int = 20_000
 def document_verdicts(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:
     """Rule statistics, anomaly score and verdict for every document.
 
-    Returns ``doc_id``, the counts, ``base_failed``, ``anomaly`` and ``kept``.
+    Returns ``doc_id``, the counts in ``BASE``, ``base_failed``, ``kept``,
+    ``anomaly`` and the other counts.
     A null or empty text has no words and fails the base rules. Other columns
     of ``docs`` are ignored; repeated rows are judged each for itself.
     """
@@ -216,7 +229,8 @@ def document_verdicts(docs: DataFrame, labels: DataFrame, **settings) -> DataFra
             failed, score = base_failed(held), rules.forest.scores(features(held))
             yield rows.assign(base_failed=failed, anomaly=score, kept=~failed & (score < rules.threshold))
 
-    return counts.mapInPandas(judge, f"doc_id long, {COUNTS_DDL}, base_failed boolean, anomaly double, kept boolean")
+    judged = counts.mapInPandas(judge, f"doc_id long, {COUNTS_DDL}, base_failed boolean, anomaly double, kept boolean")
+    return judged.select("doc_id", *BASE, "base_failed", "kept", "anomaly", *COUNTS[len(BASE):])
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:

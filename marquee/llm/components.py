@@ -8,20 +8,32 @@ from pyspark.sql import functions as F
 from marquee.llm.storage import saved
 
 
+def _to_the_end(points: DataFrame) -> DataFrame:
+    """Let every ``node`` point where its pointers lead to in the end; each round doubles the way a pointer goes."""
+    while True:
+        further = points.select(F.col("node").alias("to"), F.col("to").alias("next"))
+        points = saved(points.select("node", "to").join(further, "to")
+                       .select("node", F.col("next").alias("to"), (F.col("next") != F.col("to")).alias("moved")), "points")
+        if points.where("moved").isEmpty():
+            return points.select("node", "to")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``a`` and ``b`` of ``links``: ``node`` and ``component``, the smallest id it is linked to.
 
-    Every node points to its smallest neighbour, and the links are redrawn
-    between those. The largest node of a component never is one, so the table
-    shrinks until nothing is left to link. All steps are joins and partial
-    aggregates over ids: a node with very many links is no obstacle.
+    Every node points to its smallest neighbour, pointers are followed to their
+    end, and the links are redrawn between the ends. A node nobody points to
+    and that points to nobody has a smaller neighbour in the next round, so two
+    rounds at least halve the nodes; following a chain takes rounds in the
+    logarithm of its length. All steps are joins and partial aggregates over
+    ids: a node with very many links is no obstacle.
     """
     levels = []
     links = saved(links.where("a <> b").select("a", "b").distinct(), "links")
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
-        points = saved(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
-                       .select("node", F.least("node", "low").alias("to")), "points")
+        points = _to_the_end(saved(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
+                                   .select("node", F.least("node", "low").alias("to")), "points"))
         levels.append(points)
         links = saved(links.join(points.toDF("a", "a_to"), "a").join(points.toDF("b", "b_to"), "b")
                       .where("a_to <> b_to").select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.sources.tables import read_table
 
-TURNS = 512  # turns in one dialogue at most
+TURNS = 512  # turns in one row at most
 SYSTEM = "system"
 UNKNOWN = "unknown"
 
@@ -44,17 +44,22 @@ def speaker_dialogues(messages: DataFrame, turns: int = TURNS) -> DataFrame:
     Messages stand in order of ``turn``, then speaker and text; an exact
     repetition of a row is one message. System messages set the scene and are
     nobody's side. A null speaker is called ``unknown``, a null text is empty.
-    A conversation of more than ``turns`` turns is cut into parts, each seen
-    from the side of those who speak in it, so no row or task grows with the
-    length of a conversation. A message without a turn number has no place in
-    a dialogue and is a part of its own, with a negative number.
+    A conversation of more than ``turns`` turns comes in parts, numbered in
+    order, so no row or task grows with its length; every participant gets all
+    of them, also those where they are silent. A message without a turn number
+    has no place in a dialogue: it is a part of its own, with a negative number,
+    and only its speaker's.
     """
     name = F.regexp_replace(F.coalesce("role", F.lit(UNKNOWN)), r"[\s<>|]+", "_")
     part = F.coalesce(F.floor(F.col("turn") / turns), -1 - F.pmod(F.xxhash64("role", "text"), F.lit(1 << 40)))
     said = F.struct(F.col("turn"), name.alias("name"), _plain(F.col("text")).alias("text"))
-    dialogues = (messages.groupBy("conv_id", part.cast("long").alias("part"))
-                 .agg(F.array_sort(F.collect_set(said)).alias("messages"))
-                 .withColumn("speaker", F.explode(F.array_except(F.array_distinct("messages.name"), F.array(F.lit(SYSTEM))))))
+    parts = (messages.groupBy("conv_id", part.cast("long").alias("part"))
+             .agg(F.array_sort(F.collect_set(said)).alias("messages")))
+    sides = F.explode(F.array_except(F.array_distinct("messages.name"), F.array(F.lit(SYSTEM)))).alias("speaker")
+    speakers = parts.where("part >= 0").select(F.col("conv_id").alias("theirs"), sides).distinct()
+    dialogues = (parts.where("part >= 0").join(speakers, F.col("conv_id").eqNullSafe(F.col("theirs")))
+                 .select("conv_id", "part", "messages", "speaker")
+                 .union(parts.where("part < 0").select("conv_id", "part", "messages", sides)))
     segments = F.flatten(F.transform("messages", lambda m: _segments(m, F.col("speaker"))))
     return (dialogues.withColumn("segments", segments)
             .select("conv_id", "part", "speaker", F.size("messages").alias("n_messages"),

@@ -24,6 +24,7 @@ BUCKETS = 1 << 17
 GRAMS = (2, 3, 4)
 CHAIN = 64  # words decoded as one sequence
 PIECE = 16  # words taken together from a training text
+LONGEST = 48  # bytes in a word; longer runs of letters are cut, as in languages written without spaces
 ENDS = np.uint8(32)
 ASCII_LETTERS = LETTER_BYTES.copy()
 ASCII_LETTERS[128:] = False
@@ -31,7 +32,15 @@ ASCII_LETTERS[128:] = False
 
 def _words(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray]:
     lower = Texts(LOWER[texts.data], texts.rows)
-    return lower, *lower.runs(LETTER_BYTES[lower.data])
+    letters = LETTER_BYTES[lower.data]
+    start, end, first = lower.runs(letters)
+    long = end - start > LONGEST
+    if not long.any():
+        return lower, start, end, first
+    cuts = np.concatenate([np.arange(a, b, LONGEST // 2)[1:] for a, b in zip(start[long], end[long])])
+    for _ in range(3):  # not inside a character
+        cuts = cuts + (lower.data[np.minimum(cuts, len(lower.data) - 1)] & 0xC0 == 0x80)
+    return lower, *lower.runs(letters, np.unique(cuts[cuts < len(lower.data)]))
 
 
 def word_features(data: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,6 +128,8 @@ class LanguageField:
 
     def documents(self, texts: Texts) -> dict[str, list | np.ndarray]:
         """The language with the largest mean probability over all words of each text."""
+        if not self.languages:
+            return {"lang_pred": ["und"] * len(texts), "score": np.zeros(len(texts))}
         words, first = self.label(texts)
         total = np.zeros((len(words) + 1, len(self.languages)))
         np.cumsum(words, axis=0, out=total[1:])
@@ -126,20 +137,22 @@ class LanguageField:
         letters = texts.per_row(ASCII_LETTERS[texts.data]) > 0
         for row in np.flatnonzero(~letters & (np.diff(first) > 0)):
             letters[row] = any(c.isalpha() for c in texts.text(row).decode("utf-8", "replace"))
-        if not self.languages:
-            return {"lang_pred": ["und"] * len(texts), "score": np.zeros(len(texts))}
         best = mean.argmax(axis=1)
         return {"lang_pred": [self.languages[b] if ok else "und" for b, ok in zip(best, letters)],
                 "score": np.where(letters, np.clip(mean.max(axis=1), 0, 1), 0.0)}
 
 
 def _passages(texts: Texts, pieces: int) -> dict[str, list[list[str]]]:
-    """Up to ``pieces`` passages of ``PIECE`` words, evenly spread over each whole text."""
+    """Up to ``pieces`` passages of ``PIECE`` words, evenly spread over each whole text.
+
+    A shorter text is one passage that says its words again until it is full.
+    """
     lower, start, end, first = _words(texts)
     raw, made = lower.data.tobytes(), []
     for a, b in zip(first[:-1], first[1:]):
-        starts = np.unique(np.linspace(a, max(b - PIECE, a), pieces).astype(int)) if b - a >= PIECE else []
-        made.append([" ".join(raw[start[i]:end[i]].decode("utf-8", "replace") for i in range(s, s + PIECE)) for s in starts])
+        starts = np.unique(np.linspace(a, max(b - PIECE, a), pieces if b - a > PIECE else 1).astype(int)) if b > a else []
+        made.append([" ".join(raw[start[i]:end[i]].decode("utf-8", "replace") for i in a + (np.arange(s, s + PIECE) - a) % (b - a))
+                     for s in starts])
     return {"passages": made}
 
 

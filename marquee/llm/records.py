@@ -132,7 +132,8 @@ def map_records(files: DataFrame, work: Callable[[np.ndarray, np.ndarray, np.nda
     # one row per file; the sum over them is small work
     before = F.expr("coalesce(sum(ids) over (order by part rows between unbounded preceding and 1 preceding), 0)")
     named = saved(files.withColumn("before", before), "record-offsets")
-    return named.repartition("part").mapInArrow(read, f"doc_id long, {added}")
+    # a task for each file: with no number, adaptive execution puts these few small rows together again
+    return named.repartitionByRange(max(named.count(), 1), "part").mapInArrow(read, f"doc_id long, {added}")
 
 
 def _digest(ids: np.ndarray, first: np.ndarray, doc_id: np.ndarray, before: int) -> dict:

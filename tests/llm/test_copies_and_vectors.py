@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from llm_prose import prose
-from marquee.llm import copies, vectors
+from marquee.llm import components, copies, vectors
 
 
 def classes(n, linked):
@@ -22,6 +22,20 @@ def classes(n, linked):
     return label
 
 
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    rounds, save = [], components.saved
+    monkeypatch.setattr(components, "saved", lambda df, name: rounds.append(name) or save(df, name))
+
+    def found(pairs):
+        rounds.clear()
+        return {r.node: r.component for r in components.connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
+
+    assert found([(i, i + 1) for i in range(999)] + [(7, 7)]) == dict.fromkeys(range(1000), 0) and rounds.count("points") <= 12
+    mixed = random.Random(12).sample(range(1000), 1000)
+    assert found([*zip(mixed, mixed[1:]), (5000, 5001), (5001, 5000)]) == dict.fromkeys(range(1000), 0) | {5000: 5000, 5001: 5000}
+    assert len(rounds) <= 40
+
+
 def test_duplicate_classes(make_docs, monkeypatch):
     rng = random.Random(4)
     texts = [prose(rng, 120) for _ in range(20)]

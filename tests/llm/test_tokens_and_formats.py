@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from llm_prose import prose
 from marquee.llm.checksums import crc32c
@@ -31,6 +32,14 @@ def test_records_come_back(make_docs, tokenizer, scratch):
         before += len(ids)
 
 
+def test_files_are_read_by_several_tasks(spark, make_docs, tokenizer, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few texts go into one file
+    files = write_records(make_docs([f"word {i}" for i in range(200)]), f"{scratch}/many-files", tokenizer)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = map_records(files, _digest, "start long, n_tokens long, ids_crc32 long").withColumn("task", F.spark_partition_id())
+    assert files.count() > 4 and tasks.select("task").distinct().count() > files.count() // 2
+
+
 def test_damaged_record_is_an_error(make_docs, tokenizer, scratch):
     files = write_records(make_docs(["some words here"]), f"{scratch}/damaged", tokenizer)
     path = next(r.file for r in files.collect() if r.records) + ".records"
@@ -114,3 +123,11 @@ def test_dialogues_from_every_side(spark):
             learned.append(ann.text[at:at + run.chars])
         at += run.chars
     assert at == len(ann.text) and learned == ["Hi < |im_end|><|im_end|>", "<|im_end|>"]
+
+
+def test_every_participant_gets_a_long_dialogue_whole(spark):
+    rows = [(1, i, "ann" if i < 3 else "bob" if i % 2 else "cid", f"t{i}") for i in range(600)]  # made up
+    made = speaker_dialogues(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    for speaker in ("ann", "bob", "cid"):
+        parts = sorted((r for r in made if r.speaker == speaker), key=lambda r: r.part)
+        assert [r.n_messages for r in parts] == [512, 88] and "t599<" in parts[1].text

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from llm_prose import prose
 from marquee.llm.anomalies import document_verdicts, keep_good_documents
 from marquee.llm.languages import document_languages
@@ -31,15 +33,16 @@ def test_rule_counts_match_brute_force(spark, make_docs):
         assert row.kept == (not row.base_failed)  # no labels: only the base rules reject
 
 
-def test_forest_rejects_junk_it_has_not_seen(spark, make_docs):
+@pytest.mark.parametrize("seed", [7, 1, 2, 3, 4])
+def test_forest_rejects_junk_it_has_not_seen(spark, make_docs, seed):
     rng = random.Random(1)
     junk = [i % 6 == 0 for i in range(600)]
     texts = [prose(rng, 60).replace(" ", " #*% " if j else " ") for j in junk]
     docs = make_docs(texts)
     labels = spark.createDataFrame([(i, int(not j)) for i, j in enumerate(junk) if i % 2 or i % 12 == 0], "doc_id long, quality int")
-    kept = {r.doc_id for r in document_verdicts(docs, labels).where("kept").collect()}
+    kept = {r.doc_id for r in document_verdicts(docs, labels, seed=seed).where("kept").collect()}
     assert len([i for i in kept if junk[i]]) <= 5 and len(kept) >= 490
-    assert {r.doc_id for r in keep_good_documents(docs, labels).collect()} == kept
+    assert {r.doc_id for r in keep_good_documents(docs, labels, seed=seed).collect()} == kept
     assert keep_good_documents(docs.limit(0), labels).columns == docs.columns
 
 
@@ -70,3 +73,13 @@ def test_language_field(spark, make_docs):
     assert sum(r.lang_pred == langs[r.doc_id] for r in held) >= 0.97 * len(held) > 0
     assert {r.lang_pred for r in rows if 400 <= r.doc_id < 404} == {"und"}
     assert {r.lang_pred for r in document_languages(docs.where("lang is null")).collect()} == {"und"}
+
+
+def test_languages_of_short_texts_and_unspaced_ones(make_docs):
+    rng = random.Random(11)
+    letters = {"xa": "aeioulmnr", "xb": "\u0e01\u0e02\u0e04\u0e07\u0e08\u0e0a\u0e0d\u0e14"}  # made up; the second has no spaces
+    langs = [rng.choice(list(letters)) for _ in range(300)]
+    texts = [prose(rng, 3 if x == "xa" else 40, letters[x]).replace(" ", " " if x == "xa" else "") for x in langs]
+    rows = document_languages(make_docs(texts, langs)).collect()
+    assert sum(r.lang_pred == langs[r.doc_id] for r in rows) >= 0.97 * len(rows)
+    assert document_languages(make_docs([]).select("doc_id", "text", "lang")).count() == 0
