@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from marquee.llm.storage import saved
 
 
-def _to_the_end(points: DataFrame) -> DataFrame:
-    """Let every ``node`` point where its pointers lead to in the end; each round doubles the way a pointer goes."""
+def follow_pointers(points: DataFrame) -> DataFrame:
+    """Let every ``node`` point where its pointers lead ``to`` in the end; each round doubles the way a pointer goes.
+
+    The last node of every way has to be there and to point to itself.
+    """
     while True:
         further = points.select(F.col("node").alias("to"), F.col("to").alias("next"))
         points = saved(points.select("node", "to").join(further, "to")
@@ -32,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = saved(links.where("a <> b").select("a", "b").distinct(), "links")
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
-        points = _to_the_end(saved(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
+        points = follow_pointers(saved(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
                                    .select("node", F.least("node", "low").alias("to")), "points"))
         levels.append(points)
         links = saved(links.join(points.toDF("a", "a_to"), "a").join(points.toDF("b", "b_to"), "b")
