@@ -69,6 +69,7 @@ PARTITIONED_SCHEMA = T.StructType([
     T.StructField("rating", T.StringType()), T.StructField("rating_valid", T.BooleanType()),
     T.StructField("genres", T.ArrayType(T.StringType())), T.StructField("countries", T.ArrayType(T.StringType())),
     T.StructField("length", T.IntegerType()), T.StructField("release_year", T.IntegerType()),
+    T.StructField("empty_type", T.StringType()),
     T.StructField("type", T.StringType()), T.StructField("decade", T.IntegerType())])
 
 TYPED_COLUMNS = ["show_id", "type", "title", "rating", "rating_valid", "genres", "countries", "length",
@@ -82,12 +83,14 @@ def write_partitioned(typed: DataFrame, table_dir: str) -> DataFrame:
     rows by the partition keys), so a partition holding a large share of the
     catalog is spread over many files and tasks instead of one.  The table is
     read back under a declared schema, so partition values such as '2 Seasons'
-    stay text.
+    stay text.  A folder name can't tell empty text from NULL, so an empty type
+    is also kept in the column ``empty_type``.
     """
-    rows = typed.withColumn("decade", decade("release_year"))
+    rows = typed.withColumns({"decade": decade("release_year"), "empty_type": F.when(F.col("type") == "", F.lit(""))})
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("type", "decade").parquet(table_dir))
-    return typed.sparkSession.read.schema(PARTITIONED_SCHEMA).parquet(table_dir).select(*TYPED_COLUMNS)
+    return (typed.sparkSession.read.schema(PARTITIONED_SCHEMA).parquet(table_dir)
+            .withColumn("type", F.coalesce("type", "empty_type")).select(*TYPED_COLUMNS))
 
 
 # --- jobs over a folder of tables ------------------------------------------------------

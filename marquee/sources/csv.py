@@ -8,9 +8,14 @@ delivery may order its columns differently.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import csv
+import io
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from urllib.parse import quote
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,34 +30,55 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8
 EMPTY_MARK = "￿"
 
 CORRUPT_COLUMN = "_record"
+HEADER_BYTES = 1 << 20  # a header ends within these
 
 
-def header_groups(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
-    """The different headers of the CSV files at ``path``, each with its files.
+def _read_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The column names in each file's first record; only the start of a file is read."""
+    for files in batches:
+        headers = []
+        for path in files["path"]:
+            store, inside = fs.FileSystem.from_uri(quote(path, safe="/:"))
+            with store.open_input_stream(inside, compression="detect") as stream:
+                start = stream.read(HEADER_BYTES).decode("utf-8-sig", "replace")
+            headers.append(next(csv.reader(io.StringIO(start, newline="")), None))
+        yield files.assign(header=headers)[["file", "header"]]
+
+
+def file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """``file`` and ``header`` of the CSV files at ``path``; files named as in ``_metadata.file_path``."""
+    files = spark.read.format("binaryFile").load(path).select("path", F.col("_metadata.file_path").alias("file"))
+    return files.mapInPandas(_read_headers, "file string, header array<string>").where("header is not null")
 
-    The first line of every file is picked by one pass over the text; only the
-    file names and headers come to the driver.
-    """
-    lines = (spark.read.text(path).where("_metadata.file_block_start = 0")
-             .select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at")))
-    firsts = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
-    groups = firsts.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
-    return [(spark.read.options(**CSV_OPTIONS).csv(g["files"][0]).columns, g["files"]) for g in groups]
+
+def _column_names(header: Sequence[str]) -> list[str]:
+    """Names for the fields of a header. Empty and repeated ones, which can't be told apart by name, get their place."""
+    return [name if name and name not in header[:i] else f"_c{i}" for i, name in enumerate(header)]
 
 
 def _string_schema(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-def _by_header(spark: SparkSession, path: str, columns: Sequence[str],
-               read: Callable[[list[str], list[str]], DataFrame]) -> DataFrame:
-    """Read the files of each header with ``read(header, files)`` and put the rows together."""
+def _by_header(spark: SparkSession, path: str, columns: Sequence[str], read: Callable[[list[str]], DataFrame]) -> DataFrame:
+    """Read ``path`` with ``read(names)`` for each different header and keep the rows of its own files.
+
+    ``read`` reads all files and adds ``_file``. Deliveries mostly have one
+    header, and then nothing is filtered.
+    """
+    headers = file_headers(spark, path)
+    kinds = [row["header"] for row in headers.select("header").distinct().orderBy("header").collect()]
     parts = []
-    for header, files in header_groups(spark, path):
-        missing = [c for c in columns if c not in header]
+    for header in kinds:
+        names = _column_names(header)
+        missing = [c for c in columns if c not in names]
         if missing:
-            raise ValueError(f"the CSV header of {files[0]} lacks columns {missing}")
-        parts.append(read(header, files))
+            raise ValueError(f"a CSV header at {path} lacks columns {missing}")
+        rows = read(names)
+        if len(kinds) > 1:
+            mine = headers.where(F.col("header") == F.lit(header)).select(F.col("file").alias("_file"))
+            rows = rows.join(mine, "_file", "left_semi")
+        parts.append(rows.drop("_file"))
     if not parts:
         raise ValueError(f"no CSV file at {path} has a header")
     return reduce(DataFrame.unionByName, parts)
@@ -67,8 +93,8 @@ def read_catalog_csv(spark: SparkSession, path: str, multiline: bool = False,
     byte range.
     """
     options = CSV_OPTIONS | {"multiLine": str(multiline).lower()}
-    return _by_header(spark, path, columns, lambda header, files: (
-        spark.read.schema(_string_schema(header)).options(**options).csv(files).select(*columns)))
+    return _by_header(spark, path, columns, lambda names: (
+        spark.read.schema(_string_schema(names)).options(**options).csv(path).select(*columns, F.col("_metadata.file_path").alias("_file"))))
 
 
 def read_catalog_csv_checked(spark: SparkSession, path: str,
@@ -77,9 +103,9 @@ def read_catalog_csv_checked(spark: SparkSession, path: str,
     record whose field count differs from the header's, else NULL) and
     ``source_file``."""
     options = CSV_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
-    return _by_header(spark, path, columns, lambda header, files: (
-        spark.read.schema(_string_schema([*header, CORRUPT_COLUMN])).options(**options).csv(files)
-        .select(*columns, CORRUPT_COLUMN, F.col("_metadata.file_path").alias("source_file"))))
+    return _by_header(spark, path, columns, lambda names: (
+        spark.read.schema(_string_schema([*names, CORRUPT_COLUMN])).options(**options).csv(path)
+        .select(*columns, CORRUPT_COLUMN, F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_path").alias("_file"))))
 
 
 def write_catalog_csv(df: DataFrame, path: str) -> None:
@@ -96,7 +122,7 @@ def write_catalog_csv(df: DataFrame, path: str) -> None:
 def read_exported_csv(spark: SparkSession, path: str, columns: Sequence[str] = CATALOG_COLUMNS) -> DataFrame:
     """Read files written by ``write_catalog_csv``: NULL stays NULL and empty text stays empty."""
     options = CSV_OPTIONS | {"multiLine": "true", "nullValue": "", "emptyValue": EMPTY_MARK}
-    rows = _by_header(spark, path, columns, lambda header, files: (
-        spark.read.schema(_string_schema(header)).options(**options).csv(files).select(*columns)))
+    rows = _by_header(spark, path, columns, lambda names: (
+        spark.read.schema(_string_schema(names)).options(**options).csv(path).select(*columns, F.col("_metadata.file_path").alias("_file"))))
     return rows.select(*[F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
                          for c in columns])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from marquee.plans import files, files_sql
 from marquee.sources.csv import read_catalog_csv
 from marquee.sources.tables import CATALOG_SCHEMA
@@ -41,3 +43,29 @@ def test_header_order_does_not_matter(spark, scratch):
     df = read_catalog_csv(spark, f"{scratch}/reordered.csv")
     row = df.collect()[0]
     assert row.show_id == "show_id-value" and row.description == "description-value"
+
+
+def test_any_file_name_is_read(spark, scratch):
+    cols = CATALOG_SCHEMA.fieldNames()
+    folder = f"{scratch}/any names"
+    os.makedirs(folder)
+    for i, name in enumerate(["a b.csv", "june[1].csv", "50%.csv", "a%20b.csv", "é,;.csv"]):
+        header = cols if i % 2 else list(reversed(cols))
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(",".join(header) + "\n" + ",".join(f"{c}{i}" for c in header) + "\n")
+    open(f"{folder}/empty.csv", "w").close()
+    want = sorted(tuple(f"{c}{i}" for c in cols) for i in range(5))
+    assert sorted(map(tuple, read_catalog_csv(spark, folder).collect())) == want
+    loaded = files.ingest_csv_with_quarantine(spark, folder, f"{scratch}/checked")
+    assert sorted(map(tuple, loaded.collect())) == want
+    back = files.export_csv(loaded, f"{scratch}/my out [1] 5%".replace("[1]", "(1)"))
+    assert sorted(map(tuple, back.collect())) == want
+
+
+def test_empty_type_survives_the_partitioned_write(spark, scratch):
+    rows = [(x, x and x.strip(), 1999) for x in ("Movie", "", None, "2 Seasons")]
+    typed = spark.createDataFrame(rows, "show_id string, type string, release_year int")
+    typed = typed.selectExpr("show_id", "type", "'t' title", "'G' rating", "true rating_valid", "array('a') genres",
+                             "array('b') countries", "1 length", "release_year")
+    back = files.write_partitioned(typed, f"{scratch}/empty-type").select("show_id", "type")
+    assert bag(back.collect()) == bag([r[:2] for r in rows])
