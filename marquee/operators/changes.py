@@ -4,28 +4,18 @@ A change feed delivers upserts and deletes per show_id; the change with the
 latest ``changed_at`` (ties: largest ``change_id``) decides a title's state,
 whatever order the changes arrive in.  Picking that change is a partial
 ``max`` aggregate, so a title changed very often is reduced inside each task,
-and repeated deliveries of one change fall away by themselves.
-
-The merged catalog can be kept as a table bucketed by show_id.  Every row
-carries the version (``_changed_at``, ``_change_id``) of the change that wrote
-it, and a delete leaves a hidden tombstone row with its version, so a change
-only takes effect when it is newer than what the table holds; applying the
-same or an older change again leaves the table as it is.  Only the buckets
-that a set of changes touches are read and rewritten.
+and repeated deliveries of one change fall away by themselves.  ``merged_table`` keeps the result
+as a table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.catalog import is_valid_id
-from marquee.session import shared_dir
 from marquee.sources.tables import MERGED_COLUMNS, PAYLOAD_COLUMNS
 
-VERSION_COLUMNS = ["_changed_at", "_change_id"]
-DEFAULT_BUCKETS = 64
-
 
 def dedup_changes(changes: DataFrame) -> DataFrame:
     """One row per change_id (rows sharing a change_id are copies of one delivery)."""
@@ -52,68 +42,3 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     untouched = base.join(winners.select("show_id"), "show_id", "left_anti")
     upserts = winners.where(F.col("op") == "upsert").select(*MERGED_COLUMNS)
     return untouched.unionByName(upserts)
-
-
-# --- the bucketed catalog table ---------------------------------------------------
-
-def bucket_of(show_id: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(show_id), F.lit(buckets)).cast("int")
-
-
-def _versioned(rows: DataFrame, changed_at: Column, change_id: Column, hidden: Column,
-               buckets: int) -> DataFrame:
-    return rows.select(*MERGED_COLUMNS, changed_at.cast("timestamp_ntz").alias("_changed_at"),
-                       change_id.cast("long").alias("_change_id"), hidden.alias("_placeholder"),
-                       bucket_of(F.col("show_id"), buckets).alias("bucket"))
-
-
-def create_table(base: DataFrame, table_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write ``base`` as a fresh catalog table at ``table_dir``, partitioned by bucket."""
-    rows = _versioned(base, F.lit(None), F.lit(None), F.lit(False), buckets)
-    rows.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
-
-
-def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The catalog rows of a table made by ``create_table`` (version columns dropped)."""
-    rows = spark.read.parquet(table_dir)
-    return rows.where(~F.col("_placeholder")).select(*MERGED_COLUMNS)
-
-
-def upsert(spark: SparkSession, table_dir: str, changes: DataFrame, staging_dir: str,
-           buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Apply ``changes`` to the table at ``table_dir`` and return the rewritten rows.
-
-    The deciding changes are computed once and checkpointed to the shared
-    checkpoint folder; the numbers of the buckets they touch (at most
-    ``buckets`` values) are then brought to the driver, so only those
-    partitions are read.  They are rewritten through ``staging_dir`` (a
-    folder of this run) and a dynamic partition overwrite, one writer per
-    bucket.
-    Deleted titles stay as hidden tombstones, and every touched bucket gets
-    one hidden marker row, so a bucket whose titles were all deleted is
-    replaced as well.
-    """
-    shared_dir(spark)
-    winners = latest_changes(changes).withColumn("bucket", bucket_of(F.col("show_id"), buckets)).checkpoint()
-    touched_ids = sorted(r.bucket for r in winners.select("bucket").distinct().collect())
-    touched = spark.createDataFrame([(b,) for b in touched_ids], "bucket int")
-    current = (spark.read.parquet(table_dir).where(F.col("bucket").isin(touched_ids))
-               .where(F.col("show_id").isNotNull()))
-    version = F.when(F.col("_changed_at").isNotNull(), F.struct(*VERSION_COLUMNS))
-    stored = current.groupBy("show_id").agg(F.max(version).alias("_v"))
-    newer = (winners.join(stored, "show_id", "left")
-             .where(F.col("_v").isNull() | (F.struct(F.col("changed_at").alias("_changed_at"),
-                                                     F.col("change_id").alias("_change_id")) > F.col("_v"))))
-    kept = current.join(newer.select("show_id"), "show_id", "left_anti")
-    added = _versioned(newer, F.col("changed_at"), F.col("change_id"),
-                       F.coalesce(F.col("op") != "upsert", F.lit(True)), buckets)
-    markers = touched.select(
-        *[F.lit(None).cast("string").alias(c) for c in MERGED_COLUMNS],
-        F.lit(None).cast("timestamp_ntz").alias("_changed_at"), F.lit(None).cast("long").alias("_change_id"),
-        F.lit(True).alias("_placeholder"), "bucket")
-    staged = kept.unionByName(added).unionByName(markers)
-    staged.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging_dir)
-    rewritten = spark.read.parquet(staging_dir)
-    (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_dir))
-    return rewritten

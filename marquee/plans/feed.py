@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.catalog import is_blank, is_valid_id
 from marquee.operators import changes as ch
+from marquee.operators import merged_table
 from marquee.operators.counting import top_k
 from marquee.operators.sequences import micros_between, time_bucket, with_neighbor, with_running_max
 from marquee.plans import report
@@ -141,15 +142,15 @@ def new_titles(titles: DataFrame, changes: DataFrame) -> DataFrame:
 
 # --- merging ----------------------------------------------------------------------------------
 
-def merge_into_table(titles: DataFrame, changes: DataFrame, out_dir: str,
-                     buckets: int = ch.DEFAULT_BUCKETS) -> DataFrame:
-    """Build the catalog table at ``<out_dir>/catalog`` from the valid catalog rows, upsert
-    the whole feed into it by show_id, and return the merged catalog."""
+def merge_into_table(titles: DataFrame, changes: DataFrame, out_dir: str) -> DataFrame:
+    """Build the catalog table at ``<out_dir>/catalog`` from the valid catalog rows, add
+    the whole feed to it, and return the merged catalog."""
     spark = titles.sparkSession
     table = f"{out_dir}/catalog"
-    ch.create_table(ch.base_catalog(titles), table, buckets)
-    ch.upsert(spark, table, changes, f"{out_dir}/staging", buckets)
-    return ch.read_table(spark, table)
+    merged_table.create_table(ch.base_catalog(titles), table)
+    merged_table.append_changes(spark, table, changes)
+    merged_table.compact(spark, table)
+    return merged_table.read_table(spark, table)
 
 
 def snapshot_as_of(titles: DataFrame, changes: DataFrame, instant: str) -> DataFrame:

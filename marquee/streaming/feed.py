@@ -5,10 +5,10 @@ that folder as a stream, keeps its progress (and any operator state) in a
 checkpoint folder, and writes its result table so that a stop and restart
 neither loses nor repeats a change:
 
-* ``stream_dedup`` appends each change once to a clean feed table, keeping the
-  change_ids it has seen in watermark-bounded state.
+* ``stream_dedup`` appends each change once to a clean feed table, keeping all
+  change_ids it has seen in a state store on disk.
 * ``changes_per_hour`` counts distinct changes per event-time hour and op.
-* ``stream_merge`` upserts every micro-batch into the bucketed, versioned
+* ``stream_merge`` appends every micro-batch to the versioned
   catalog table, so a late older change never overrides a newer one; it can
   also keep per-type title counts up to date.
 
@@ -22,9 +22,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from marquee.operators import changes as ch
+from marquee.operators import merged_table
 
 # Every change counts, however late it arrives, so each change_id seen is
 # remembered for good. This store keeps them on disk instead of in memory.
@@ -90,55 +89,30 @@ def changes_per_hour(spark: SparkSession, feed_dir: str, out_dir: str, checkpoin
     return spark.read.parquet(out_dir)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def _count_types(rows: DataFrame, buckets_present: DataFrame) -> DataFrame:
-    live = (rows.where(~F.col("_placeholder")).groupBy("bucket", "type")
-            .agg(F.count(F.lit(1)).alias("titles")).withColumn("_marker", F.lit(False)))
-    markers = buckets_present.select(F.lit(None).cast("string").alias("type"), F.lit(0).cast("long").alias("titles"),
-                                     F.lit(True).alias("_marker"), "bucket")
-    return live.unionByName(markers)
-
-
 def stream_merge(spark: SparkSession, base: DataFrame, feed_dir: str, out_dir: str, checkpoint_dir: str,
-                 buckets: int = ch.DEFAULT_BUCKETS, files_per_batch: int = 1, keep_counts: bool = False,
+                 files_per_batch: int = 1, keep_counts: bool = False, compact_after: int = 20,
                  on_batch: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """Keep the catalog table ``<out_dir>/catalog`` current with the streamed feed.
 
-    The table starts from ``base`` the first time; every micro-batch is
-    upserted by show_id (only touched buckets are rewritten).  With
-    ``keep_counts`` the per-type title counts in ``<out_dir>/type_counts`` are
-    updated for the touched buckets too.  Returns the catalog rows.
+    The table starts from ``base`` the first time; every micro-batch appends
+    its changes, and ``compact_after`` batches are folded into a new base.  With
+    ``keep_counts`` the table keeps the number of titles per type as well.
+    Returns the catalog rows.
     """
     table = f"{out_dir}/catalog"
-    counts = f"{out_dir}/type_counts"
-    if not _table_exists(spark, table):
-        ch.create_table(base, table, buckets)
-    if keep_counts and not _table_exists(spark, counts):
-        start = spark.read.parquet(table)
-        (_count_types(start, start.select("bucket").distinct())
-         .write.mode("overwrite").partitionBy("bucket").parquet(counts))
+    if not merged_table.versions(spark, table):
+        merged_table.create_table(base, table, keep_counts)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rewritten = ch.upsert(spark, table, batch, f"{out_dir}/staging/batch={batch_id}", buckets)
-        if keep_counts:
-            (_count_types(rewritten, rewritten.select("bucket").distinct())
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(counts))
+        merged_table.append_changes(spark, table, batch)
+        merged_table.compact(spark, table, compact_after)
         if on_batch is not None:
             on_batch(batch, batch_id)
 
     run_available(change_stream(spark, feed_dir, files_per_batch).writeStream.foreachBatch(apply), checkpoint_dir)
-    return ch.read_table(spark, table)
+    return merged_table.read_table(spark, table)
 
 
 def type_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Titles per type of the streamed catalog, from the per-bucket counts table."""
-    rows = spark.read.parquet(f"{out_dir}/type_counts").where(~F.col("_marker"))
-    return rows.groupBy("type").agg(F.sum("titles").cast("long").alias("titles"))
+    """Titles per type of the streamed catalog, if ``stream_merge`` keeps counts."""
+    return merged_table.type_counts(spark, f"{out_dir}/catalog")

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import changes as ch
+from marquee.operators import merged_table
 from marquee.plans import feed, feed_sql
 from marquee.sources.tables import CHANGE_SCHEMA, read_catalog, read_changes
 from tests.compare import assert_same_bag, bag
@@ -38,11 +41,11 @@ def test_upsert_is_idempotent_and_ignores_older_changes(spark, data_root, scratc
     titles, changes = read_catalog(spark, tables_dir), read_changes(spark, tables_dir)
     out = f"{scratch}/idempotent"
     first = bag(feed.merge_into_table(titles, changes, out).collect())
-    ch.upsert(spark, f"{out}/catalog", changes, f"{out}/staging-again")
-    assert bag(ch.read_table(spark, f"{out}/catalog").collect()) == first
+    merged_table.append_changes(spark, f"{out}/catalog", changes)
+    assert bag(merged_table.read_table(spark, f"{out}/catalog").collect()) == first
     older = changes.withColumn("changed_at", F.col("changed_at") - F.expr("INTERVAL 400 DAYS"))
-    ch.upsert(spark, f"{out}/catalog", older.withColumn("title", F.lit("stale")), f"{out}/staging-older")
-    assert bag(ch.read_table(spark, f"{out}/catalog").collect()) == first
+    merged_table.append_changes(spark, f"{out}/catalog", older.withColumn("title", F.lit("stale")))
+    assert bag(merged_table.read_table(spark, f"{out}/catalog").collect()) == first
 
 
 def test_merge_in_pieces_equals_merge_at_once(spark, data_root, scratch):
@@ -50,11 +53,44 @@ def test_merge_in_pieces_equals_merge_at_once(spark, data_root, scratch):
     titles, changes = read_catalog(spark, tables_dir), read_changes(spark, tables_dir)
     expected = bag(ch.apply_changes(ch.base_catalog(titles), changes).collect())
     table = f"{scratch}/pieces/catalog"
-    ch.create_table(ch.base_catalog(titles), table, buckets=8)
+    merged_table.create_table(ch.base_catalog(titles), table, keep_counts=True)
     # newest deliveries first, so older changes arrive after newer ones
     for i, piece in enumerate(changes.randomSplit([1.0, 1.0, 1.0], seed=7)[::-1]):
-        ch.upsert(spark, table, piece, f"{scratch}/pieces/staging-{i}", buckets=8)
-    assert bag(ch.read_table(spark, table).collect()) == expected
+        merged_table.append_changes(spark, table, piece)
+    assert bag(merged_table.read_table(spark, table).collect()) == expected
+    counts = Counter(r[1] for r in expected.elements())
+    assert {r.type: r.titles for r in merged_table.type_counts(spark, table).collect()} == counts
+    merged_table.compact(spark, table)
+    assert bag(merged_table.read_table(spark, table).collect()) == expected
+
+
+def test_a_step_that_stops_midway_changes_nothing(spark, data_root, scratch, monkeypatch):
+    tables_dir = f"{data_root}/odd"
+    titles, changes = read_catalog(spark, tables_dir), read_changes(spark, tables_dir)
+    table = f"{scratch}/midway/catalog"
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(merged_table, "_commit", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        merged_table.create_table(ch.base_catalog(titles), table)
+    assert merged_table.versions(spark, table) == []
+    merged_table.create_table(ch.base_catalog(titles), table)
+    for step in (lambda: merged_table.append_changes(spark, table, changes), lambda: merged_table.compact(spark, table)):
+        before = bag(merged_table.read_table(spark, table).collect())
+        with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+            stopped.setattr(merged_table, "_commit", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+            step()
+        assert bag(merged_table.read_table(spark, table).collect()) == before
+        step()
+    assert bag(merged_table.read_table(spark, table).collect()) == bag(ch.apply_changes(ch.base_catalog(titles), changes).collect())
+
+
+def test_a_small_batch_writes_few_rows(spark, data_root, scratch):
+    titles, changes = read_catalog(spark, f"{data_root}/sf0.01"), read_changes(spark, f"{data_root}/sf0.01")
+    table = f"{scratch}/small-batch/catalog"
+    merged_table.create_table(ch.base_catalog(titles), table)
+    files = set(glob.glob(f"{table}/**/*.parquet", recursive=True))
+    merged_table.append_changes(spark, table, changes.limit(5))
+    added = [f for f in glob.glob(f"{table}/**/*.parquet", recursive=True) if f not in files]
+    assert 0 < spark.read.parquet(*added).count() <= 5
 
 
 def test_sessions_split_at_the_gap(spark):
