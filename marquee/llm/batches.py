@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from marquee.llm.words import Texts, slices
 
-ARROW = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(),
+ARROW = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(), "binary": pa.binary(),
          "array<long>": pa.list_(pa.int64()), "array<string>": pa.list_(pa.string())}
 ROWS = 1000
 Work = Callable[[Texts], dict[str, np.ndarray]]

@@ -23,6 +23,15 @@ from marquee.sources.tables import read_table
 # Phrases that name a license by themselves.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+# Wording that two short licenses share.
+PERMISSION = ("Permission to use, copy, modify, and<<optional>>/or<<end>> distribute this software for any purpose with or without "
+              "fee is hereby granted ")
+DISCLAIMER = ("THE SOFTWARE IS PROVIDED \"AS IS\" AND <<words 1-8>> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL "
+              "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<words 1-8>> BE LIABLE FOR ANY SPECIAL, DIRECT, "
+              "INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN "
+              "ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF "
+              "THIS SOFTWARE")
+
 # Notices by the label they add.
 TEMPLATES = {
     "mit-notice": [
@@ -30,7 +39,13 @@ TEMPLATES = {
         "Licensed under the <<optional>>terms of the<<end>> MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of <<words 1-8>> (the \"Software\"), "
         "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software",
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
+        "furnished to do so, subject to the following conditions: The above copyright notice and this permission notice "
+        "<<optional>>(including the next paragraph)<<end>> shall be included in all copies or substantial portions of the "
+        "Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT "
+        "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL "
+        "<<words 1-8>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, "
+        "ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE",
     ],
     "apache-2.0": [
         "Licensed under the Apache License, Version 2.0 <<optional>>(the \"License\"); you may not use <<words 1-4>> except "
@@ -44,12 +59,16 @@ TEMPLATES = {
     ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met",
-    ],
-    "isc": [
-        "Permission to use, copy, modify, and<<optional>>/or<<end>> distribute this software for any purpose with or without "
-        "fee is hereby granted",
+        "following conditions are met: <<optional>>1<<end>> Redistributions of source code must retain the above copyright "
+        "notice, this list of conditions and the following disclaimer. <<optional>>2<<end>> Redistributions in binary form must "
+        "reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+        "other materials provided with the distribution. <<optional>><<optional>>3<<end>> Neither the name of <<words 1-12>> may "
+        "be used to endorse or promote products derived from this software without specific prior written permission.<<end>> "
+        "THIS SOFTWARE IS PROVIDED BY <<words 1-8>> \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED "
+        "TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED",
     ],
+    "isc": [PERMISSION + " provided that the above copyright notice and this permission notice appear in all copies. " + DISCLAIMER],
+    "0bsd": [PERMISSION + DISCLAIMER],
     "cc-by-nc-4.0": ["Licensed under <<optional>>a<<end>> <<optional>>Creative Commons<<end>> CC BY-NC 4.0",
                      "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "cc-by-4.0": ["Licensed under <<optional>>a<<end>> <<optional>>Creative Commons<<end>> CC BY 4.0",

@@ -142,7 +142,8 @@ def mixed_documents(docs: DataFrame, tokenizer: str | None = None, weights: Mapp
                     **settings) -> DataFrame:
     """The mixture as documents with all their columns; a document stands there once for every epoch."""
     _, cuts = leaf_cuts(docs, tokenizer or default_tokenizer(), weights, seed=seed, **settings)
-    named = _named(docs, settings.get("domain") or source_domain()).withColumn("_draw", _draw(seed))
+    domain = settings.get("domain")
+    named = _named(docs, source_domain() if domain is None else domain).withColumn("_draw", _draw(seed))
     taken = named.join(cuts.select(*[F.col(c).alias(f"_{c}") for c in LEVELS], F.col("whole").alias("_whole"),
                                    F.struct("cut_step", "cut_draw", "cut_id").alias("_cut")), [f"_{c}" for c in LEVELS])
     inside = F.struct(_step(F.col("_draw")), F.col("_draw"), F.col("doc_id")) <= F.col("_cut")

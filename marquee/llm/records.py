@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.checksums import crc32c, masked
 from marquee.llm.storage import saved
-from marquee.llm.tokens import default_tokenizer, encoder
+from marquee.llm.tokens import default_tokenizer, encoder, id_bytes
 from marquee.llm.words import slices
 from marquee.session import run_dir
 from marquee.sources.tables import read_table
@@ -56,7 +56,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
-        id_bytes = 2 if max(encode.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+        width = id_bytes(encode.tokenizer.get_vocab_size(), end_id)
         part = TaskContext.get().partitionId()
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
@@ -68,10 +68,10 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1)
                 for row, stop, texts in slices(batch.column(1)):
                     found, first = encode.encode(texts)
                     size = np.diff(first) + 1
-                    flat = np.insert(found, first[1:], end_id).astype(f"<u{id_bytes}").tobytes()
-                    end = np.cumsum(size * id_bytes + 8)
-                    start = end - size * id_bytes - 8
-                    cut = [0, *np.cumsum(size * id_bytes).tolist()]
+                    flat = np.insert(found, first[1:], end_id).astype(f"<u{width}").tobytes()
+                    end = np.cumsum(size * width + 8)
+                    start = end - size * width - 8
+                    cut = [0, *np.cumsum(size * width).tolist()]
                     payload = np.frombuffer(b"".join(part for i, a, b in zip(doc_id[row:stop], cut, cut[1:])
                                                      for part in (i.tobytes(), flat[a:b])), np.uint8)
                     entry = np.empty(len(size), INDEX)
@@ -82,7 +82,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1)
                     at, ids, records = at + len(framed), ids + int(size.sum()), records + len(size)
         for kind in ("records", "index"):
             store.move(f"{mine}.{kind}", f"{name}.{kind}")
-        yield pa.RecordBatch.from_pylist([{"part": part, "file": f"{folder}/part-{part:06d}", "id_bytes": id_bytes,
+        yield pa.RecordBatch.from_pylist([{"part": part, "file": f"{folder}/part-{part:06d}", "id_bytes": width,
                                            "records": records, "ids": ids}],
                                          schema=pa.schema([("part", pa.int32()), ("file", pa.string()), ("id_bytes", pa.int32()),
                                                            ("records", pa.int64()), ("ids", pa.int64())]))

@@ -30,6 +30,11 @@ def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def id_bytes(vocabulary: int, end_id: int) -> int:
+    """Bytes in which every id fits: 2 if the vocabulary allows it, else 4."""
+    return 2 if max(vocabulary, end_id + 1) <= 1 << 16 else 4
+
+
 class WordEncoder:
     """Encodes words with one tokenizer file and remembers their ids.
 

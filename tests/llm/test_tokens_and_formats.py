@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from llm_prose import prose
 from marquee.llm.checksums import crc32c
 from marquee.llm.dialogues import speaker_dialogues
-from marquee.llm.licenses import compile_template, license_labels
+from marquee.llm.licenses import DISCLAIMER, compile_template, license_labels
 from marquee.llm.mixing import mixed_documents, mixture, share_budget
-from marquee.llm.packing import pack, packed_sequences
+from marquee.llm.packing import pack, packed_sequences, training_sequences
 from marquee.llm.records import _digest, map_records, write_records
 from marquee.llm.words import word_hash
 
@@ -74,6 +74,8 @@ def test_mixture(make_docs, tokenizer):
     taken = mixed_documents(docs, tokenizer, {("web",): 1, ("reference",): 1}, most_epochs=3)
     assert sorted(r.doc_id for r in taken.collect()) == sorted(r.doc_id for r in rows) and taken.columns == docs.columns
     assert mixture(docs.limit(0), tokenizer).count() == 0
+    one = mixed_documents(docs, tokenizer, {}, most_epochs=1, domain=F.lit("all"))
+    assert 0 < one.count() <= 300
 
 
 def test_packing(make_docs, tokenizer):
@@ -91,6 +93,24 @@ def test_packing(make_docs, tokenizer):
     assert pack(np.array([60, 30, 29, 4]), [64])[0].tolist() == [0, 1, 1, 0]
 
 
+def test_sequences_hold_every_token(make_docs, tokenizer):
+    from tokenizers import Tokenizer
+
+    rng = random.Random(9)
+    docs = make_docs([prose(rng, rng.randint(1, 80)) for _ in range(60)] + [None, "", prose(rng, 900)])
+    docs = docs.union(docs.where("doc_id < 30"))  # documents taken twice
+    found = {}
+    for r in training_sequences(docs, tokenizer, (64, 256)).collect():
+        ids = np.frombuffer(r.tokens, f"<u{r.id_bytes}")
+        assert len(ids) <= r.capacity and len({p.doc_id for p in r.pieces}) == len(r.pieces)
+        for p in r.pieces:
+            found.setdefault(p.doc_id, []).append((p.first_token, ids[p.offset:p.offset + p.n_tokens].tolist()))
+    encode = Tokenizer.from_file(tokenizer)
+    for doc in docs.where("doc_id >= 30").collect():
+        assert sum((ids for _, ids in sorted(found[doc.doc_id])), []) == encode.encode(doc.text or "", add_special_tokens=False).ids + [1]
+    assert all(len(found[i]) == 2 * len({first for first, _ in found[i]}) for i in range(30))
+
+
 def test_template_automaton():
     automaton = compile_template("this <<optional>>fine <<optional>>old<<end>><<end>> work by <<words 1-2>> is free")
     length = lambda text: automaton.longest([word_hash(w) for w in text.split()])
@@ -108,6 +128,14 @@ def test_license_labels(make_docs):
     assert got[3].score == 1.0 and got[6].base_labels == "gpl"
 
 
+def test_short_licenses_are_told_apart(make_docs):
+    grant = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    notice = ", provided that the above copyright notice and this permission notice appear in all copies"
+    rest = DISCLAIMER.replace("<<words 1-8>>", "the author")
+    texts = [f"{grant}{notice}.\n{rest}.", f"{grant}.\n{rest}.", f"{grant}.", f"{grant}{notice}.\n{rest}.".replace("fee", "a fee")]
+    assert {r.doc_id: r.labels for r in license_labels(make_docs(texts)).collect()} == {0: "isc", 1: "0bsd", 2: "", 3: ""}
+
+
 def test_dialogues_from_every_side(spark):
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob lee", "Hello"), (1, 2, "bob lee", "Hello"),
             (1, 3, "ann", None), (2, 600, None, "late"), (2, 0, "ann", "early"), (3, None, "ann", "lost"), (4, 0, "system", "alone")]
