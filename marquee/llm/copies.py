@@ -26,6 +26,7 @@ BANDS = 22
 ROWS = 6
 BLOCK = 400  # texts compared with each other at once
 PACK = 2000  # texts of small groups that share a task's call
+USUAL = 2000  # shingles of a text that counts once in a block; longer ones count more often
 SLICE = 4096
 
 
@@ -38,6 +39,7 @@ def _sketch(texts: Texts) -> dict[str, list | np.ndarray]:
     """
     words, first = text_words(texts)
     hashes, row, times = different_shingles(words, first)
+    weight = 1 + np.bincount(row, minlength=len(texts)) // USUAL
     keys = list(band_keys(signatures(hashes, row, 1 + np.log(times), len(texts), BANDS * ROWS), ROWS))
     repeating = np.unique(row[times > 1])
     if len(repeating):
@@ -50,7 +52,7 @@ def _sketch(texts: Texts) -> dict[str, list | np.ndarray]:
     some = np.diff(first) > 0
     return {"f1": [int(x) if ok else None for x, ok in zip(one, some)],
             "f2": [int(x) if ok else None for x, ok in zip(two, some)],
-            "bands": [k if ok else None for k, ok in zip(keys, some)]}
+            "bands": [k if ok else None for k, ok in zip(keys, some)], "weight": weight}
 
 
 def _shingle_sets(texts: Texts) -> dict[str, list]:
@@ -108,21 +110,22 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     pairs with ``similarity`` or more of their five-word shingles in common
     (Jaccard); ``kept`` is true for that document. Case and punctuation don't
     count. A text of fewer than five words is one shingle; null texts and texts
-    without words are classes of their own. ``doc_id`` must be filled.
+    without words are classes of their own. ``doc_id`` must be filled; rows that
+    repeat it are in one class and all kept if that document is.
 
     A group of more than ``BLOCK`` texts is compared block against block, so
     one group of n different near copies costs n * n / BLOCK rows; exact copies
     cost nothing.
     """
-    made = saved(map_texts(docs, ["doc_id"], _sketch, "f1 long, f2 long, bands array<long>"), "sketches")
-    copies = made.where("f1 is not null").groupBy("f1", "f2").agg(F.min("doc_id").alias("rep"))
+    made = saved(map_texts(docs, ["doc_id"], _sketch, "f1 long, f2 long, bands array<long>, weight long"), "sketches")
+    copies = made.where("f1 is not null").groupBy("f1", "f2").agg(F.min("doc_id").alias("rep"), F.max("weight").alias("weight"))
     texts = saved(copies, "texts")
     keys = (rows_in(made.select("doc_id", "bands"), texts.select(F.col("rep").alias("doc_id")), "doc_id")
             .select(F.col("doc_id").alias("rep"), F.explode("bands").alias("key")))
     keys = saved(keys, "band-keys")
     met = keys.groupBy("key").agg(F.min("rep").alias("a"), F.max("rep").alias("top")).where("a <> top")
     groups = saved(connected_components(keys.join(met, "key").select("a", F.col("rep").alias("b")))
-                   .toDF("rep", "grp"), "groups")
+                   .toDF("rep", "grp").join(texts.select("rep", "weight"), "rep"), "groups")
 
     ids = groups.select(F.col("rep").alias("doc_id"))
     sets = map_texts(rows_in(docs.select("doc_id", "text"), ids, "doc_id"), ["doc_id"], _shingle_sets, "shingles array<long>")

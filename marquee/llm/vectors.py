@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
 from marquee.llm.meetings import CALL, meetings
-from marquee.llm.samples import bounded_sample
 from marquee.llm.storage import saved
 from marquee.sources.tables import read_table
 
@@ -29,6 +28,7 @@ TABLES = 12  # at least
 MEET = 0.99  # chance that two vectors just above the threshold share a cell in some table
 CELL = 96  # vectors wanted in a hyperplane cell
 BLOCK = 256
+ROWS = 4000  # vectors in a block of the audit
 SLACK = 0.01  # the search works on bytes; its cosines are this exact at least
 PAIR = "a long, b long, cosine double"
 
@@ -143,42 +143,53 @@ def _link_in_full(least: float):
     return link
 
 
-def _audit(units: DataFrame, groups: DataFrame, least: float, queries: int) -> float:
-    """The share of its true links that a vector has within its group, on average over a few compared with all rows.
+def _true_links(units: DataFrame, least: float, every: int) -> DataFrame:
+    """All links of the vectors whose id ``every`` divides, found by comparing them with all rows, block by block."""
+    asked = units.where(F.col("rep") % every == 0)
+    blocks, parts = (max(df.count() // ROWS, 1) for df in (asked, units))
+    asked = asked.select("rep", "unit", F.pmod(F.xxhash64("rep"), F.lit(blocks)).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    rows = units.select("rep", "unit", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.pmod(F.xxhash64("rep"), F.lit(parts)).alias("part"))
+
+    def compare(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"a": pd.Series(dtype="int64"), "b": pd.Series(dtype="int64")})]
+        for size, part in rows.groupby(rows["unit"].map(len), sort=False):
+            fits = asked[asked["unit"].map(len) == size]
+            if len(fits):
+                q, v = np.nonzero(np.stack(fits["unit"].to_list()) @ np.stack(part["unit"].to_list()).T >= least)
+                found.append(pd.DataFrame({"a": fits["rep"].to_numpy()[q], "b": part["rep"].to_numpy()[v]}))
+        return pd.concat(found)
+
+    return (asked.groupBy("block", "part").cogroup(rows.groupBy("block", "part"))
+            .applyInPandas(compare, "a long, b long").where("a <> b"))
+
+
+def _audit(links: DataFrame, groups: DataFrame) -> float | None:
+    """The share of its true links that a vector has within its group, on average; None if there is no link.
 
     Vectors with few links and with many have averages of their own, so that a
     dense group can't hide what small ones lack; the lower one counts.
     """
-    asked = bounded_sample(units, "rep", queries, seed=3).select("rep", "unit").toPandas()
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for size, part in rows.groupby(rows["unit"].map(len), sort=False):
-                fits = asked[asked["unit"].map(len) == size]
-                if len(fits):
-                    q, v = np.nonzero(np.stack(fits["unit"].to_list()) @ np.stack(part["unit"].to_list()).T >= least)
-                    yield pd.DataFrame({"a": fits["rep"].to_numpy()[q], "b": part["rep"].to_numpy()[v]})
-
-    links = units.select("rep", "unit").mapInPandas(run, "a long, b long").where("a <> b")
-    held = (links.join(groups.toDF("a", "ga"), "a", "left").join(groups.toDF("b", "gb"), "b", "left")
+    return (links.join(groups.toDF("a", "ga"), "a", "left").join(groups.toDF("b", "gb"), "b", "left")
             .groupBy("a").agg(F.count("*").alias("n"), F.count_if(F.col("ga") == F.col("gb")).alias("found"))
             .groupBy(F.col("n") > NEIGHBOURS).agg(F.avg(F.col("found") / F.col("n")).alias("share"))
             .agg(F.min("share")).first()[0])
-    return 1.0 if held is None else held
 
 
 def linked_vectors(vectors: DataFrame, cosine: float = 0.95, rounds: int = 2, recall: float = 0.98,
-                   queries: int = 300, most_rounds: int = 6, seed: int = 7) -> DataFrame:
+                   audit_every: int = 100, most_rounds: int = 6, seed: int = 7) -> DataFrame:
     """Links between vectors with at least this ``cosine``.
 
     Returns for every row ``vec_id``, ``n_links`` (other vectors linked to it),
     ``component_id`` (the smallest id reachable over links), ``kept`` (true for
     that vector) and ``recall``, the audited share of a vector's links found.
-    After ``rounds`` neighbour joins, further ones with new random cells follow
-    while the audit of ``queries`` vectors finds less than ``recall``. If that
-    still holds after ``most_rounds``, it is an error.
-
-    Equal vectors are compared once. Vectors that are null, zero, or hold null
+    The audit compares every vector whose id ``audit_every`` divides with all
+    others; if none of them has a link, ``recall`` is null. After ``rounds``
+    neighbour joins, further ones with new random cells follow while less than
+    ``recall`` is found. If that still holds after ``most_rounds``, it is an
+    error.
+
+    Equal vectors are compared once and link with each other, as do rows that
+    repeat an id. Vectors that are null, zero, or hold null
     or non-finite components link with nothing, as do those of other lengths.
     """
     fine = F.expr("size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
@@ -209,14 +220,15 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, rounds: int = 2, re
         for part in batches:
             yield pd.DataFrame({"id": part["rep"], "code": [_bytes_of(v[None])[0].tobytes() for v in part["unit"]]})
 
+    true_links = saved(_true_links(units, cosine, audit_every), "true-links")
     codes = saved(units.select("rep", "unit").mapInPandas(code, "id long, code binary"), "vector-codes")
     done = 0
     while True:
         lists = saved(_lists(found), "neighbour-lists")
         if done >= rounds:
             groups = saved(connected_components(found.where(F.col("cosine") >= cosine - SLACK)).toDF("rep", "grp"), "linked-groups")
-            share = _audit(units, groups, cosine, queries)
-            if share >= recall:
+            share = _audit(true_links, groups)
+            if share is None or share >= recall:
                 break
             if done >= most_rounds:
                 raise RuntimeError(f"only {share:.3f} of a vector's links are found after {done} rounds, not {recall}")
@@ -231,7 +243,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, rounds: int = 2, re
                       .agg(F.max("cosine").alias("cosine")), "neighbours")
         done += 1
 
-    exact = saved(meetings(groups, BLOCK * 2, 4000).join(units, "rep").groupBy(*CALL)
+    exact = saved(meetings(groups.withColumn("weight", F.lit(1)), BLOCK * 2, 4000).join(units, "rep").groupBy(*CALL)
                   .applyInPandas(_link_in_full(cosine), "rep long, links long, low long"), "exact-links")
     classes = connected_components(exact.select(F.col("rep").alias("a"), F.col("low").alias("b"))).toDF("rep", "component")
     counts = exact.groupBy("rep").agg(F.sum("links").alias("links"))
@@ -241,7 +253,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, rounds: int = 2, re
     return (named.select("vec_id", "h1", "h2").join(of_vector, ["h1", "h2"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")).withColumn("recall", F.lit(float(share))))
+            .withColumn("kept", F.col("vec_id") == F.col("component_id")).withColumn("recall", F.lit(share).cast("double")))
 
 
 def linked_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,6 +86,13 @@ def test_linked_vectors(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(301, 307))
 
 
+def test_recall_is_null_if_nothing_was_measured(spark):
+    rows = [(1, [1.0, 0.0, 9.0]), (2, [1.0, 0.1, 9.0]), (100, [0.0, 1.0, 0.0])]
+    data = spark.createDataFrame([(i, v, "x") for i, v in rows], "vec_id long, embedding array<double>, rep string")
+    assert {(r.vec_id, r.component_id, r.recall) for r in vectors.linked_vectors(data).collect()} == {(1, 1, None), (2, 1, None), (100, 100, None)}
+    assert vectors.linked_vectors(data.limit(0)).count() == 0
+
+
 def test_vectors_linked_through_a_larger_id(spark):
     angles = np.radians([0, 30, 15, 90, 135, 120, 105])  # 15 degrees apart are linked, 30 are not
     rows = [(i, [float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angles)]
