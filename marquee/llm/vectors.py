@@ -28,7 +28,7 @@ TABLES = 12  # at least
 MEET = 0.99  # chance that two vectors just above the threshold share a cell in some table
 CELL = 96  # vectors wanted in a hyperplane cell
 BLOCK = 256
-ROWS = 4000  # vectors in a block of the audit
+ROWS = 1000  # vectors in a block of the audit
 SLACK = 0.01  # the search works on bytes; its cosines are this exact at least
 PAIR = "a long, b long, cosine double"
 
