@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import map_texts
-from marquee.llm.storage import saved
 from marquee.llm.tokens import default_tokenizer, encoder, id_bytes
 from marquee.llm.words import Texts
 from marquee.session import run_dir
 from marquee.sources.tables import read_table
 
 CAPACITIES = (1024, 2048, 4096, 8192)
-SHARD = 20_000  # pieces packed together
+SHARD = 20_000  # documents packed together
+SHARD_BYTES = 16_000_000  # and bytes of text, so that their ids fit in memory
 
 
 def sequence_cost(capacity: int) -> float:
@@ -101,30 +101,32 @@ def training_sequences(docs: DataFrame, tokenizer: str | None = None, capacities
     Documents longer than the largest capacity are cut into pieces of that
     length. Null and empty texts are an end token alone. Repeated rows are
     packed each for itself, and in different sequences. Pieces are dealt at
-    random into shards of about ``SHARD``, packed on their own.
+    random into shards, packed on their own, of about ``SHARD`` documents and
+    ``SHARD_BYTES`` bytes at most.
     """
     tokenizer, most = tokenizer or default_tokenizer(), max(capacities)
     encoded = map_texts(docs, ["doc_id"], _encoded(tokenizer, end_id), "ids binary, id_bytes long")
     size = (F.length("ids") / F.col("id_bytes")).cast("long")
-    pieces = saved(encoded.withColumn("size", size)
-                   .withColumn("first_token", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(most).cast("long"))))
-                   .select("doc_id", "first_token", F.least(F.col("size") - F.col("first_token"), F.lit(most)).alias("n_tokens"), "id_bytes",
-                           F.expr(f"substring(ids, cast(first_token * id_bytes + 1 as int), cast({most} * id_bytes as int))").alias("ids"),
-                           F.monotonically_increasing_id().alias("piece")), "pieces")
-    shards = max(pieces.count() // SHARD, 1)
+    rows, held = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    shards = max(-(-rows // SHARD), -(-held // SHARD_BYTES), 1)
+    pieces = (encoded.withColumn("size", size)
+              .withColumn("first_token", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(most).cast("long"))))
+              .select("doc_id", "first_token", F.least(F.col("size") - F.col("first_token"), F.lit(most)).alias("n_tokens"), "id_bytes",
+                      F.expr(f"substring(ids, cast(first_token * id_bytes + 1 as int), cast({most} * id_bytes as int))").alias("ids"),
+                      F.pmod(F.xxhash64("doc_id", "first_token"), F.lit(shards)).cast("int").alias("shard")))
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["n_tokens", "doc_id", "piece"], ascending=False, ignore_index=True)
+        rows = rows.sort_values(["n_tokens", "doc_id", "first_token"], ascending=False, ignore_index=True)
         rows["bin"], rows["offset"], rows["capacity"] = pack(rows["n_tokens"].to_numpy(), capacities, pd.factorize(rows["doc_id"])[0])
-        return rows[["piece", "shard", "bin", "offset", "capacity"]]
-
-    placed = (pieces.select("piece", "doc_id", "n_tokens", F.pmod(F.xxhash64("piece"), F.lit(shards)).cast("int").alias("shard"))
-              .groupBy("shard").applyInPandas(run, "piece long, shard int, bin long, offset long, capacity long"))
-    member = F.struct("offset", "doc_id", "first_token", "n_tokens", "ids")
-    return (pieces.join(placed, "piece").groupBy("shard", "bin", "capacity", "id_bytes")
-            .agg(F.array_sort(F.collect_list(member)).alias("held"))  # no more than the capacity
-            .select("shard", "bin", "capacity", "id_bytes", F.expr("aggregate(held, x'', (all, p) -> concat(all, p.ids))").alias("tokens"),
-                    F.transform("held", lambda p: p.dropFields("ids")).alias("pieces")))
+        rows = rows.sort_values(["bin", "offset"], ignore_index=True)
+        edges = np.append(np.flatnonzero(np.diff(rows["bin"], prepend=-1)), len(rows)).tolist()
+        ids, pieces = rows["ids"].to_list(), rows[["offset", "doc_id", "first_token", "n_tokens"]].to_dict("records")
+        return rows.iloc[edges[:-1]][["shard", "bin", "capacity", "id_bytes"]].assign(
+            tokens=[b"".join(ids[a:b]) for a, b in zip(edges, edges[1:])], pieces=[pieces[a:b] for a, b in zip(edges, edges[1:])])
+
+    return pieces.groupBy("shard").applyInPandas(
+        run, "shard int, bin long, capacity long, id_bytes long, tokens binary, "
+             "pieces array<struct<offset: long, doc_id: long, first_token: long, n_tokens: long>>")
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str | None = None, capacities: Sequence[int] = CAPACITIES,
