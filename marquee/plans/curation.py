@@ -2,7 +2,8 @@
 
 ``repair_catalog`` moves and mends fields that a delivery got wrong,
 ``master_records`` merges contradictory deliveries of a title into one record,
-and ``delivery_diff`` derives from two full deliveries what has changed.
+``delivery_diff`` derives from two full deliveries what has changed, and
+``linked_tables`` splits the flat catalog into tables linked by lasting keys.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.catalog import added_date, is_blank
+from marquee.functions.catalog import added_date, is_blank, token_list
 from marquee.operators.filters import MOVIE, SERIES, drop_blank
 from marquee.session import run_dir
 from marquee.sources.tables import CATALOG_COLUMNS, PAYLOAD_COLUMNS, read_catalog, read_rating_codes
@@ -139,6 +140,56 @@ def write_delivery_diff(old: DataFrame, new: DataFrame, out_dir: str) -> DataFra
     return diff
 
 
+# --- linked tables ----------------------------------------------------------------------------
+
+ROLES = {"director": "person", "cast_members": "person", "country": "country", "listed_in": "genre"}
+NAME_TABLES = {"person": "people", "country": "countries", "genre": "genres"}
+
+
+def _credited(titles: DataFrame) -> DataFrame:
+    """Every name of every title with its role, kind and first place in a list."""
+    names = [F.transform(token_list(c), lambda name, i: F.struct(
+        F.lit(c).alias("role"), F.lit(kind).alias("kind"), name.alias("name"), (i + 1).cast("int").alias("position"))) for c, kind in ROLES.items()]
+    return (drop_blank(titles).select("show_id", F.explode(F.concat(*names)).alias("n")).select("show_id", "n.*")
+            .groupBy("show_id", "role", "kind", "name").agg(F.min("position").alias("position")))
+
+
+def linked_tables(titles: DataFrame, out_dir: str, earlier_dir: str | None = None) -> DataFrame:
+    """Write the tables ``titles``, ``people``, ``countries``, ``genres`` and ``links`` to ``out_dir``; return ``read_links``.
+
+    Titles and names known from the run in ``earlier_dir`` keep their keys, also
+    if the catalog no longer has them; new ones get higher keys than all before.
+    A run writes to a folder of its own, so one that fails leaves the earlier
+    tables as they were.
+    """
+    spark = titles.sparkSession
+    _credited(titles).write.mode("overwrite").parquet(f"{out_dir}/credited")
+    credited = spark.read.parquet(f"{out_dir}/credited")
+    found = {"titles": ("title_key", drop_blank(titles).select("show_id").distinct())} | {
+        table: ("name_key", credited.where(F.col("kind") == kind).select("name").distinct()) for kind, table in NAME_TABLES.items()}
+    known = {table: spark.read.parquet(f"{earlier_dir}/{table}") for table in found} if earlier_dir else {}
+    last = max([df.agg(F.max(found[table][0])).first()[0] or 0 for table, df in known.items()], default=0)
+    for table, (key, values) in found.items():
+        if known:
+            values = values.join(known[table], values.columns, "left_anti")
+        keyed = values.select((F.monotonically_increasing_id() + F.lit(last + 1)).alias(key), *values.columns)
+        (known[table].unionByName(keyed) if known else keyed).write.mode("overwrite").parquet(f"{out_dir}/{table}")
+        last = max(last, spark.read.parquet(f"{out_dir}/{table}").agg(F.max(key)).first()[0] or 0)
+    (credited.join(_names(spark, out_dir), ["kind", "name"]).join(spark.read.parquet(f"{out_dir}/titles"), "show_id")
+     .select("title_key", "name_key", "role", "position").write.mode("overwrite").parquet(f"{out_dir}/links"))
+    return read_links(spark, out_dir)
+
+
+def _names(spark: SparkSession, out_dir: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, [spark.read.parquet(f"{out_dir}/{table}").withColumn("kind", F.lit(kind)) for kind, table in NAME_TABLES.items()])
+
+
+def read_links(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The links between titles and names in ``out_dir``, with the texts that their keys stand for."""
+    return (spark.read.parquet(f"{out_dir}/links").join(_names(spark, out_dir), "name_key").join(spark.read.parquet(f"{out_dir}/titles"), "title_key")
+            .select("show_id", "title_key", "role", "kind", "name", "name_key", "position"))
+
+
 # --- jobs over a folder of tables -----------------------------------------------------------
 
 
@@ -151,3 +202,7 @@ def catalog_master_records_job(spark: SparkSession, tables_dir: str, out_dir: st
     out_dir = out_dir or run_dir(spark, "catalog_master_records")
     master_records(read_catalog(spark, tables_dir)).write.mode("overwrite").parquet(f"{out_dir}/catalog")
     return spark.read.parquet(f"{out_dir}/catalog")
+
+
+def catalog_linked_tables_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, earlier_dir: str | None = None) -> DataFrame:
+    return linked_tables(read_catalog(spark, tables_dir), out_dir or run_dir(spark, "catalog_linked_tables"), earlier_dir)

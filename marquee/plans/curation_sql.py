@@ -1,6 +1,7 @@
 """DuckDB statements of what the curation jobs return, over the views catalog_titles and rating_codes."""
 
-from marquee.plans.sqlparts import VALID
+from marquee.plans.curation import ROLES
+from marquee.plans.sqlparts import VALID, tokens
 from marquee.sources.tables import CATALOG_COLUMNS
 
 _MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
@@ -53,3 +54,12 @@ l AS (SELECT o.*, h.type AS lead FROM o JOIN (SELECT show_id, type FROM o WHERE
 SELECT show_id, {_FIRST}, count(*) AS delivered, list_filter([{_CONFLICTS}], lambda x: x IS NOT NULL) AS conflicts
 FROM l GROUP BY show_id
 """
+
+_PLACES = " UNION ALL ".join(
+    f"SELECT show_id, '{role}' AS role, '{kind}' AS kind, unnest({tokens(role)}) AS name, generate_subscripts({tokens(role)}, 1) AS position "
+    f"FROM catalog_titles WHERE {VALID}" for role, kind in ROLES.items())
+
+# Without the keys, whose values are free.
+CATALOG_LINKED_TABLES_SQL = f"""
+SELECT show_id, role, kind, name, CAST(min(position) AS INTEGER) AS position FROM ({_PLACES}) GROUP BY show_id, role, kind, name
+"""

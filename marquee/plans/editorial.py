@@ -2,7 +2,8 @@
 
 ``concept_gaps`` finds the genre and country combinations a segment lacks
 most, ``title_search_index`` looks up a list of phrases in all synopses at
-once, and ``change_impact`` compares the segment report at two moments.
+once, ``change_impact`` compares the segment report at two moments, and
+``concept_backtest`` checks how well typical titles foretell the next ones.
 """
 
 from __future__ import annotations
@@ -10,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.catalog import first_int, half_even_int, name_list
+from marquee.functions.catalog import first_int, half_even_int, name_list, strict_int
 from marquee.operators import changes as ch
 from marquee.operators.counting import with_rank
 from marquee.operators.filters import drop_blank, in_segments
@@ -153,7 +154,7 @@ def change_impact(titles: DataFrame, changes: DataFrame, codes: DataFrame, befor
     present = F.when(F.col("side") == SIDES[0], F.col(SIDES[0])).otherwise(F.col(SIDES[1]))
     matched = (rows.join(F.broadcast(wanted), (F.col("type") == F.col("_type")) & F.col("listed_in").contains(F.col("_genre"))
                          & F.col("country").contains(F.col("_country")) & (F.col("rating") == F.col("_rating")))
-               .where(present).withColumn("year", report.strict_int("release_year")))
+               .where(present).withColumn("year", strict_int("release_year")))
     picks = pick_min(matched, ["side", "type"], newest_key(F.col("year"), [F.col(c) for c in report.PICK_TIES]),
                      [F.col("show_id"), F.col("title"), F.col("year")])
     support = matched.groupBy("side", "type").agg(F.count("*").alias("matches"))
@@ -170,6 +171,39 @@ def change_impact(titles: DataFrame, changes: DataFrame, codes: DataFrame, befor
                     "support_before", "support_after"))
 
 
+# --- backtest -----------------------------------------------------------------------
+
+
+def concept_backtest(titles: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per type and release year: the profile of all earlier years, and how many of the year's titles match it.
+
+    A value's running total only grows, so the leading value of a year is the
+    best of that year's totals and the leader before it.  That takes one count
+    per value and year, however many years there are, and no earlier year is
+    counted again.
+    """
+    rows = (in_segments(drop_blank(titles)).withColumn("year", strict_int("release_year")).where("year is not null")
+            .select("type", "year", "listed_in", "country", "rating", first_int("duration").alias("length")))
+    judged = report.with_rating_flag(rows, codes)
+    so_far = Window.partitionBy("type", "attribute", "value").orderBy("year")
+    totals = (judged.select("type", "year", F.explode(report.attribute_pairs(judged)).alias("p")).groupBy("type", "year", "p.attribute", "p.value")
+              .count().withColumn("lead", F.struct((-F.sum("count").over(so_far)).alias("n"), "value")))
+    leads = totals.groupBy("type", "year").agg(*[F.min(F.when(F.col("attribute") == a, F.col("lead"))).alias(a) for a in ATTRIBUTES])
+    years = rows.groupBy("type", "year").agg(F.sum("length").alias("sum"), F.count("length").alias("n"))
+    earlier = Window.partitionBy("type").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    profiles = (years.join(leads, ["type", "year"], "left").join(F.broadcast(report.segment_settings(titles.sparkSession)), "type")
+                .select("type", "year", *[F.coalesce(F.min(a).over(earlier)["value"], f"default_{a}").alias(f"_{a}") for a in ATTRIBUTES],
+                        half_even_int(F.sum("sum").over(earlier) / F.nullif(F.sum("n").over(earlier), F.lit(0))).alias("typical_length")))
+    hit = {"genre": F.col("listed_in").contains(F.col("_genre")), "country": F.col("country").contains(F.col("_country")),
+           "rating": F.col("rating") == F.col("_rating")}
+    return (rows.join(profiles, ["type", "year"])
+            .groupBy("type", F.col("year").alias("release_year"), *[F.col(f"_{a}").alias(f"{a}_") for a in ATTRIBUTES], "typical_length")
+            .agg(F.count("*").alias("titles"), *[F.count_if(hit[a]).alias(f"{a}_hits") for a in ATTRIBUTES],
+                 F.count_if(hit["genre"] & hit["country"] & hit["rating"]).alias("hits"), half_even_int(F.avg("length")).alias("actual_length"))
+            .select("type", "release_year", *[F.col(f"{a}_").alias(a) for a in ATTRIBUTES], "typical_length", "titles",
+                    *[f"{a}_hits" for a in ATTRIBUTES], "hits", "actual_length"))
+
+
 # --- jobs over a folder of tables ---------------------------------------------------
 
 def concept_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,3 +216,7 @@ def title_search_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_change_impact_job(spark: SparkSession, tables_dir: str, before: str = BEFORE, after: str = AFTER) -> DataFrame:
     return change_impact(read_catalog(spark, tables_dir), read_changes(spark, tables_dir), read_rating_codes(spark, tables_dir), before, after)
+
+
+def concept_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return concept_backtest(read_catalog(spark, tables_dir), read_rating_codes(spark, tables_dir))

@@ -3,7 +3,7 @@
 from marquee.plans.editorial import AFTER, BEFORE, PHRASES
 from marquee.plans.feed_sql import merged
 from marquee.plans.report_sql import ATTRIBUTE_FREQUENCIES_SQL, PROFILE_MATCHES_SQL, SEGMENT_REPORT_SQL
-from marquee.plans.sqlparts import VALID, first_int, tokens
+from marquee.plans.sqlparts import CODES, VALID, first_int, half_even, strict_int, tokens
 
 CONCEPT_GAPS_SQL = f"""
 WITH r AS (SELECT type, list_distinct({tokens('listed_in')}) AS gs, list_distinct({tokens('country')}) AS cs
@@ -49,3 +49,26 @@ SELECT type, field, a.value AS before, b.value AS after, a.value IS DISTINCT FRO
        a.support AS support_before, b.support AS support_after
 FROM {_fields_at(BEFORE)} a JOIN {_fields_at(AFTER)} b USING (type, field)
 """
+
+# Counts all earlier rows anew for every year.
+CONCEPT_BACKTEST_SQL = f"""
+WITH r AS (SELECT *, {strict_int('release_year')} AS y, {first_int('duration')} AS length FROM catalog_titles
+           WHERE {VALID} AND type IN ('Movie', 'TV Show') AND {strict_int('release_year')} IS NOT NULL),
+g AS (SELECT type, y, {half_even('avg(length)')} AS actual_length FROM r GROUP BY type, y),
+p AS (SELECT type, y, 'genre' AS a, unnest({tokens('listed_in')}) AS v FROM r
+      UNION ALL SELECT type, y, 'country', unnest({tokens('country')}) FROM r
+      UNION ALL SELECT type, y, 'rating', rating FROM r WHERE rating IN (SELECT code FROM {CODES})),
+h AS (SELECT g.type, g.y, a, v FROM g JOIN p ON p.type = g.type AND p.y < g.y GROUP BY g.type, g.y, a, v
+      QUALIFY row_number() OVER (PARTITION BY g.type, g.y, a ORDER BY count(*) DESC, v) = 1),
+f AS (SELECT g.type, g.y, g.actual_length,
+             COALESCE((SELECT v FROM h WHERE h.type = g.type AND h.y = g.y AND a = 'genre'),
+                      CASE g.type WHEN 'Movie' THEN 'International Movies' ELSE 'International TV Shows' END) AS genre,
+             COALESCE((SELECT v FROM h WHERE h.type = g.type AND h.y = g.y AND a = 'country'), 'United States') AS country,
+             COALESCE((SELECT v FROM h WHERE h.type = g.type AND h.y = g.y AND a = 'rating'), 'TV-MA') AS rating,
+             (SELECT {half_even('avg(length)')} FROM r WHERE r.type = g.type AND r.y < g.y) AS typical_length FROM g)
+SELECT f.type, f.y AS release_year, f.genre, f.country, f.rating, f.typical_length, count(*) AS titles,
+       count(*) FILTER (WHERE contains(r.listed_in, f.genre)) AS genre_hits, count(*) FILTER (WHERE contains(r.country, f.country)) AS country_hits,
+       count(*) FILTER (WHERE r.rating = f.rating) AS rating_hits,
+       count(*) FILTER (WHERE contains(r.listed_in, f.genre) AND contains(r.country, f.country) AND r.rating = f.rating) AS hits, f.actual_length
+FROM f JOIN r USING (type, y) GROUP BY ALL
+"""

@@ -9,13 +9,14 @@ many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.catalog import is_blank, is_valid_id
 from marquee.operators import changes as ch
 from marquee.operators import merged_table
 from marquee.operators.counting import top_k
+from marquee.operators.filters import SEGMENTS, in_segments
 from marquee.operators.sequences import micros_between, time_bucket, with_neighbor, with_running_max
 from marquee.plans import report
 from marquee.session import run_dir
@@ -23,6 +24,7 @@ from marquee.sources.tables import CHANGE_COLUMNS, MERGED_COLUMNS, PAYLOAD_COLUM
     read_rating_codes
 
 SESSION_GAP_SECONDS = 30 * 60
+ROW_TYPE = "struct<" + ", ".join(f"{c}: string" for c in PAYLOAD_COLUMNS) + ">"
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
@@ -140,6 +142,58 @@ def new_titles(titles: DataFrame, changes: DataFrame) -> DataFrame:
     return fresh.join(first_seen, "show_id", "inner").select("show_id", "first_seen", "type", "title", "rating")
 
 
+# --- restatement ------------------------------------------------------------------------------
+
+FIRST_DAY, LAST_DAY = "2026-01-01", "2026-12-31"
+
+
+def _bag(change: Column, delivered: Column, kind: str) -> Column:
+    """How many rows of type ``kind`` a title has, and the row if it is a single one: from its deciding change or as delivered."""
+    row = F.struct(*[change[c].alias(c) for c in PAYLOAD_COLUMNS])
+    changed = F.when((change["op"] == "upsert") & (change["type"] == kind), F.struct(F.lit(1).cast("long").alias("n"), row.alias("row")))
+    none = F.struct(F.lit(0).cast("long").alias("n"), F.lit(None).cast(ROW_TYPE).alias("row"))
+    return F.coalesce(F.when(change.isNull(), delivered).otherwise(changed), none)
+
+
+def daily_restatement(titles: DataFrame, changes: DataFrame, first_day: str = FIRST_DAY, last_day: str = LAST_DAY) -> DataFrame:
+    """Per day and type: titles as reported that evening, as known once late changes are in, and titles that differ.
+
+    A change counts from the day it was made in the restated catalog, and from
+    the day it has also arrived in the reported one.  Each title yields a row
+    for the days on which one of its two states may change; only the steps
+    between them are summed up, so the catalog is never rebuilt for a day.
+    """
+    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    change = F.struct("changed_at", "change_id", "op", *PAYLOAD_COLUMNS)
+    made = F.greatest(F.to_date("changed_at"), first)
+    arrived = F.when(F.col("ingested_at").isNotNull(), F.greatest(made, F.to_date("ingested_at")))
+    events = F.explode(F.array(F.struct(made.alias("day"), F.lit(True).alias("made")), F.struct(arrived.alias("day"), F.lit(False).alias("made"))))
+    days = (changes.where("changed_at is not null").select("show_id", change.alias("change"), events.alias("e")).where(F.col("e.day") <= last)
+            .groupBy("show_id", F.col("e.day").alias("day")).agg(F.max(F.when(F.col("e.made"), F.col("change"))).alias("restated"),
+                                                                 F.max(F.when(~F.col("e.made"), F.col("change"))).alias("reported")))
+    base = in_segments(ch.base_catalog(titles)).groupBy("show_id", "type").agg(F.struct(
+        F.count("*").alias("n"), F.min(F.struct(*PAYLOAD_COLUMNS)).alias("row")).alias("bag"))
+    delivered = base.groupBy("show_id").agg(*[F.max(F.when(F.col("type") == t, F.col("bag"))).alias(f"_{i}") for i, t in enumerate(SEGMENTS)])
+
+    by_day = Window.partitionBy("show_id").orderBy("day")
+    states = days.join(delivered, "show_id", "left").withColumns({side: F.max(side).over(by_day) for side in ("restated", "reported")})
+    steps = []
+    for i, kind in enumerate(SEGMENTS):
+        restated, reported = (_bag(F.col(side), F.col(f"_{i}"), kind) for side in ("restated", "reported"))
+        states = states.withColumn(f"now_{i}", F.array(reported["n"], restated["n"], (~restated.eqNullSafe(reported)).cast("long")))
+        at_first = F.coalesce(F.col(f"_{i}")["n"], F.lit(0))
+        before = F.coalesce(F.lag(f"now_{i}").over(by_day), F.array(at_first, at_first, F.lit(0).cast("long")))
+        steps.append(F.struct(F.lit(kind).alias("type"), F.zip_with(f"now_{i}", before, lambda now, was: now - was).alias("step")))
+    moves = states.select("day", F.array(*steps).alias("steps")).select("day", F.explode("steps").alias("s")).select("day", "s.type", "s.step")
+    start = base.groupBy("type").agg(F.sum("bag.n").alias("n")).select(first.alias("day"), "type", F.array("n", "n", F.lit(0).cast("long")).alias("step"))
+    spark = titles.sparkSession
+    grid = (spark.createDataFrame([(t,) for t in SEGMENTS], "type string")
+            .select(F.explode(F.sequence(first, last)).alias("day"), "type", F.array(*[F.lit(0).cast("long")] * 3).alias("step")))
+    counts = ["reported", "restated", "misreported"]
+    per_day = moves.unionByName(start).unionByName(grid).groupBy("day", "type").agg(*[F.sum(F.col("step")[i]).alias(c) for i, c in enumerate(counts)])
+    return per_day.select("day", "type", *[F.sum(c).over(Window.partitionBy("type").orderBy("day")).alias(c) for c in counts])
+
+
 # --- merging ----------------------------------------------------------------------------------
 
 def merge_into_table(titles: DataFrame, changes: DataFrame, out_dir: str) -> DataFrame:
@@ -218,3 +272,7 @@ def report_after_changes_job(spark: SparkSession, tables_dir: str, out_dir: str
     out_dir = out_dir or run_dir(spark, "report_after_changes")
     merged = merge_into_table(read_catalog(spark, tables_dir), read_changes(spark, tables_dir), out_dir)
     return report.write_segment_report(merged, read_rating_codes(spark, tables_dir), f"{out_dir}/report")
+
+
+def catalog_daily_restatement_job(spark: SparkSession, tables_dir: str, first_day: str = FIRST_DAY, last_day: str = LAST_DAY) -> DataFrame:
+    return daily_restatement(read_catalog(spark, tables_dir), read_changes(spark, tables_dir), first_day, last_day)

@@ -94,3 +94,29 @@ def _report_after_changes() -> str:
 
 
 REPORT_AFTER_CHANGES_SQL = _report_after_changes()
+
+
+def _catalog_of_each_day(known: str) -> str:
+    """Per day, type and title that has changes: its rows in the catalog of that day, from the changes that were ``known``."""
+    return f"""(
+WITH w AS (SELECT day, c.* FROM days JOIN catalog_changes c ON {known}
+           QUALIFY row_number() OVER (PARTITION BY day, show_id ORDER BY changed_at DESC, change_id DESC) = 1),
+r AS (SELECT day, {_MERGED} FROM w WHERE op = 'upsert'
+      UNION ALL SELECT day, {_MERGED} FROM days CROSS JOIN touched t WHERE NOT EXISTS (FROM w WHERE w.day = days.day AND w.show_id = t.show_id))
+SELECT day, type, show_id, count(*) AS n, list_sort(list(CAST(({_MERGED}) AS VARCHAR))) AS bag FROM r GROUP BY day, type, show_id)"""
+
+
+CATALOG_DAILY_RESTATEMENT_SQL = f"""
+WITH days AS (SELECT CAST(unnest(range(DATE '2026-01-01', DATE '2027-01-01', INTERVAL 1 DAY)) AS DATE) AS day),
+base AS (SELECT {_MERGED}, show_id IN (SELECT show_id FROM catalog_changes) AS changes FROM catalog_titles WHERE {VALID}),
+touched AS (SELECT * FROM base WHERE changes),
+a AS {_catalog_of_each_day("changed_at < day + 1 AND ingested_at < day + 1")},
+b AS {_catalog_of_each_day("changed_at < day + 1")},
+d AS (SELECT day, type, sum(COALESCE(a.n, 0)) AS reported, sum(COALESCE(b.n, 0)) AS restated,
+             count(*) FILTER (WHERE a.bag IS DISTINCT FROM b.bag) AS misreported
+      FROM a FULL JOIN b USING (day, type, show_id) GROUP BY day, type),
+s AS (SELECT type, (SELECT count(*) FROM base WHERE base.type = k.type AND NOT changes) AS n FROM (VALUES ('Movie'), ('TV Show')) k(type))
+SELECT day, type, CAST(n + COALESCE(reported, 0) AS BIGINT) AS reported, CAST(n + COALESCE(restated, 0) AS BIGINT) AS restated,
+       COALESCE(misreported, 0) AS misreported
+FROM days CROSS JOIN s LEFT JOIN d USING (day, type)
+"""

@@ -49,3 +49,29 @@ def test_delivery_diff(spark):
     back = {"insert": "delete", "delete": "insert", "update": "update"}
     assert {(r[0], back[r[1]], tuple(r[2])) for r in curation.delivery_diff(new, old).collect()} == want
     assert curation.delivery_diff(old, old).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_linked_tables(spark, data_root, scratch, scale):
+    tables_dir, out = f"{data_root}/{scale}", f"{scratch}/linked-{scale}"
+    links = curation.catalog_linked_tables_job(spark, tables_dir, out)
+    assert_same_bag(links.drop("title_key", "name_key"), tables_dir, curation_sql.CATALOG_LINKED_TABLES_SQL)
+    for key, columns in (("title_key", ["show_id"]), ("name_key", ["kind", "name"])):
+        pairs = links.select(key, *columns).distinct()
+        assert pairs.count() == pairs.select(key).distinct().count() == pairs.select(columns).distinct().count()
+
+
+def test_keys_last_over_runs(spark, scratch):
+    def catalog(*rows):
+        return spark.createDataFrame([(i, None, None, d, c, country, None, None, None, None, g, None) for i, d, c, country, g in rows], CATALOG_SCHEMA)
+
+    old = [("a", "Ann", "Bo, Ann", "Chad", "Chad"), ("b", None, " ,Bo", None, "Drama")]
+    one = curation.linked_tables(catalog(*old), f"{scratch}/links-1")
+    two = curation.linked_tables(catalog(("c", "Cy", "Bo", "Peru", "Drama"), old[1]), f"{scratch}/links-2", f"{scratch}/links-1")
+    three = curation.linked_tables(catalog(*old, ("c", "Cy", None, None, None)), f"{scratch}/links-3", f"{scratch}/links-2")
+    titles, names = {}, {}
+    for r in one.collect() + two.collect() + three.collect():
+        assert titles.setdefault(r.show_id, r.title_key) == r.title_key
+        assert names.setdefault((r.kind, r.name), r.name_key) == r.name_key
+    assert len(titles) == len(set(titles.values())) == 3 and len(names) == len(set(names.values())) == 7
+    assert {(r.show_id, r.role, r.name, r.position) for r in one.collect()} >= {("a", "cast_members", "Ann", 2), ("b", "cast_members", "Bo", 1)}

@@ -9,7 +9,7 @@ from marquee.sources.tables import CATALOG_SCHEMA, read_catalog, read_changes, r
 from tests.compare import assert_same_bag
 
 
-@pytest.mark.parametrize("job", ["concept_gaps", "title_search_index", "catalog_change_impact"])
+@pytest.mark.parametrize("job", ["concept_gaps", "title_search_index", "catalog_change_impact", "concept_backtest"])
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_matches_sql(spark, data_root, job, scale):
     tables_dir = f"{data_root}/{scale}"
@@ -43,3 +43,13 @@ def test_impact_of_equal_and_swapped_instants(spark, small_dir):
     back = {r.type + r.field: r for r in editorial.change_impact(*tables, late, early).collect()}
     assert len(there) == 14 and all((r.before, r.support_before) == (back[k].after, back[k].support_after) for k, r in there.items())
     assert not any(r.changed for r in editorial.change_impact(*tables, late, late).collect())
+
+
+def test_backtest_learns_from_earlier_years_only(spark, small_dir):
+    rows = [("a", "Movie", "Peru", "Drama", "2001", "90 min"), ("b", "Movie", "Peru", "Drama, Comedy", "2003", "100 min"),
+            ("c", "Movie", "Chad", "Comedy", "2003", None), ("d", "Movie", None, "Comedy", "2004", "1 min"), ("e", "Movie", "Peru", "Drama", "soon", "5 min")]
+    table = spark.createDataFrame([(i, t, None, None, None, c, None, y, "PG", d, g, None) for i, t, c, g, y, d in rows], CATALOG_SCHEMA)
+    got = sorted(map(tuple, editorial.concept_backtest(table, read_rating_codes(spark, small_dir)).collect()))
+    assert got == [("Movie", 2001, "International Movies", "United States", "TV-MA", 0, 1, 0, 0, 0, 0, 90),
+                   ("Movie", 2003, "Drama", "Peru", "PG", 90, 2, 1, 1, 2, 1, 100),
+                   ("Movie", 2004, "Comedy", "Peru", "PG", 95, 1, 1, 0, 1, 0, 1)]

@@ -16,7 +16,7 @@ from marquee.sources.tables import CHANGE_SCHEMA, read_catalog, read_changes
 from tests.compare import assert_same_bag, bag
 
 PLAIN = ["late_changes", "edit_sessions", "busiest_titles", "field_change_counts", "new_titles_from_feed",
-         "catalog_snapshot_as_of"]
+         "catalog_snapshot_as_of", "catalog_daily_restatement"]
 WRITING = ["change_feed_dedup", "change_feed_validation", "catalog_apply_changes", "catalog_history_versions"]
 
 
@@ -108,3 +108,10 @@ def test_report_after_changes(spark, data_root, scratch):
     tables_dir = f"{data_root}/odd"
     df = feed.report_after_changes_job(spark, tables_dir, f"{scratch}/after")
     assert_same_bag(df, tables_dir, feed_sql.REPORT_AFTER_CHANGES_SQL)
+
+
+def test_restatement_without_late_changes(spark, small_dir):
+    prompt = read_changes(spark, small_dir).withColumn("ingested_at", F.col("changed_at"))
+    days = feed.daily_restatement(read_catalog(spark, small_dir), prompt)
+    assert days.count() == 2 * 365
+    assert days.where("reported <> restated or misreported <> 0").isEmpty()
