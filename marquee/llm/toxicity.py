@@ -85,9 +85,12 @@ class Chain:
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample: int = 12_000,
-              words: int = 200, seed: int = 7) -> Chain:
+              words: int = 200, seed: int = 7) -> tuple[Chain, DataFrame]:
     """Fit the chain on at most ``sample`` labelled documents.
 
+    Also returns their ``doc_id`` with ``unseen``, the probability of the last
+    category from models that were fitted without the document.
+
     ``labels`` has ``doc_id`` and a 0/1 column per category; a document counts
     as labelled if all are filled. Of the sample's words, the ``words`` that
     tell most about each category become features. A category that the sample
@@ -100,8 +103,10 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sam
     texts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
     rows = saved(map_texts(texts, ["doc_id", *categories], _different_words, "words array<long>"), "labelled-words")
     total = rows.agg(F.count("*").alias("n"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in categories]).first()
+    unseen = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, unseen double"
     if not total["n"]:
-        return Chain(categories, np.zeros(0, np.int64), [np.array([-30.0] + [0.0] * i) for i in range(len(categories))])
+        none = Chain(categories, np.zeros(0, np.int64), [np.array([-30.0] + [0.0] * i) for i in range(len(categories))])
+        return none, rows.sparkSession.createDataFrame([], unseen)
     counts = (rows.select(F.explode("words").alias("word"), *categories)
               .groupBy("word").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).where("n >= 5"))
     telling = set()
@@ -127,7 +132,8 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sam
                 outside[~train] = _probability(x[~train], _fit_linear(x[train], y[train]))
         chain.weights.append(_fit_linear(x, y))
         x = np.column_stack([x, outside])
-    return chain
+    last = dict(zip(held["doc_id"].tolist(), x[:, -1].tolist()))
+    return chain, rows.sparkSession.createDataFrame(list(last.items()), unseen)
 
 
 def _label_categories(labels: DataFrame) -> DataFrame:
@@ -140,6 +146,14 @@ def toxicity_scores(docs: DataFrame, chain: Chain) -> DataFrame:
     return map_texts(docs, ["doc_id"], chain.probabilities, ", ".join(f"p_{c} double" for c in chain.categories))
 
 
+def _threshold(scores: DataFrame, unseen: DataFrame, labels: DataFrame, clean_weight: float) -> float:
+    """The threshold over all labelled documents; those of the sample count with their ``unseen`` scores, as new texts will."""
+    # as many rows as the bounded sample
+    scores = (scores.join(F.broadcast(unseen), "doc_id", "left")
+              .select("doc_id", F.coalesce("unseen", "p_toxic").alias("p_toxic")))
+    return best_threshold(scores, labels, "p_toxic", "toxic", clean_weight, default=0.5)
+
+
 def toxic_documents(docs: DataFrame, labels: DataFrame, clean_weight: float = 5.0, **settings) -> DataFrame:
     """Category probabilities and the verdict ``toxic`` for every document.
 
@@ -149,17 +163,17 @@ def toxic_documents(docs: DataFrame, labels: DataFrame, clean_weight: float = 5.
     Repeated rows are judged each for itself. Without labels nothing is toxic.
     """
     labels = _label_categories(labels)
-    chain = fit_chain(docs, labels, ["junk", "toxic"], **settings)
+    chain, unseen = fit_chain(docs, labels, ["junk", "toxic"], **settings)
     scores = saved(toxicity_scores(docs, chain), "toxicity")
-    threshold = best_threshold(scores, labels, "p_toxic", "toxic", clean_weight, default=0.5)
+    threshold = _threshold(scores, unseen, labels, clean_weight)
     return scores.withColumn("toxic", F.col("p_toxic") >= threshold)
 
 
 def keep_civil_documents(docs: DataFrame, labels: DataFrame, clean_weight: float = 5.0, **settings) -> DataFrame:
     """The documents that aren't toxic, with all their columns."""
     labels = _label_categories(labels)
-    chain = fit_chain(docs, labels, ["junk", "toxic"], **settings)
-    threshold = best_threshold(toxicity_scores(docs, chain), labels, "p_toxic", "toxic", clean_weight, default=0.5)
+    chain, unseen = fit_chain(docs, labels, ["junk", "toxic"], **settings)
+    threshold = _threshold(toxicity_scores(docs, chain), unseen, labels, clean_weight)
     return filter_texts(docs, lambda texts: chain.probabilities(texts)["p_toxic"] < threshold)
 
 
