@@ -20,6 +20,7 @@ from marquee.operators.counting import with_rank
 from marquee.operators.filters import drop_blank, in_segments
 from marquee.operators.picking import newest_key, pick_min
 from marquee.plans import report
+from marquee.session import shared_dir
 from marquee.sources.tables import MERGED_COLUMNS, PAYLOAD_COLUMNS, read_catalog, read_changes, read_rating_codes
 
 # --- gaps ------------------------------------------------------------------------
@@ -173,6 +174,7 @@ def change_impact(titles: DataFrame, changes: DataFrame, codes: DataFrame, befor
 
 # --- backtest -----------------------------------------------------------------------
 
+FEW_YEARS = 20_000
 
 def concept_backtest(titles: DataFrame, codes: DataFrame) -> DataFrame:
     """Per type and release year: the profile of all earlier years, and how many of the year's titles match it.
@@ -194,6 +196,10 @@ def concept_backtest(titles: DataFrame, codes: DataFrame) -> DataFrame:
     profiles = (years.join(leads, ["type", "year"], "left").join(F.broadcast(report.segment_settings(titles.sparkSession)), "type")
                 .select("type", "year", *[F.coalesce(F.min(a).over(earlier)["value"], f"default_{a}").alias(f"_{a}") for a in ATTRIBUTES],
                         half_even_int(F.sum("sum").over(earlier) / F.nullif(F.sum("n").over(earlier), F.lit(0))).alias("typical_length")))
+    shared_dir(titles.sparkSession)
+    profiles = profiles.checkpoint()
+    if profiles.count() <= FEW_YEARS:  # as good as always; then the titles stay where they are
+        profiles = F.broadcast(profiles)
     hit = {"genre": F.col("listed_in").contains(F.col("_genre")), "country": F.col("country").contains(F.col("_country")),
            "rating": F.col("rating") == F.col("_rating")}
     return (rows.join(profiles, ["type", "year"])
