@@ -82,6 +82,20 @@ def repair_catalog(titles: DataFrame, codes: DataFrame, out_dir: str) -> DataFra
 def master_records(titles: DataFrame) -> DataFrame:
     """One record per show_id, with ``delivered`` rows and the columns they contradict each other in (``conflicts``).
 
+    Most titles are delivered once: their rows only lose blank fields, and
+    just the others are merged.
+    """
+    rows = drop_blank(titles).select(*CATALOG_COLUMNS)
+    several = rows.groupBy("show_id").count().where("count > 1").select("show_id")
+    single = rows.join(several, "show_id", "left_anti").select(
+        "show_id", *[F.when(~is_blank(c), F.col(c)).alias(c) for c in CATALOG_COLUMNS[1:]],
+        F.lit(1).cast("long").alias("delivered"), F.array().cast("array<string>").alias("conflicts"))
+    return single.unionByName(_merged(rows.join(several, "show_id", "left_semi")))
+
+
+def _merged(titles: DataFrame) -> DataFrame:
+    """The records of titles whose rows may differ.
+
     The row added last leads (ties: the smallest columns, nulls last); blank
     fields take the first filled value among the later rows of the leading
     row's type.  Every field is a minimum over (order, value), which each task
@@ -90,7 +104,7 @@ def master_records(titles: DataFrame) -> DataFrame:
     added = added_date("date_added")
     order = F.struct(added.isNull().alias("undated"), (-F.unix_date(added)).alias("age"),
                      *[part for i, c in enumerate(CATALOG_COLUMNS) for part in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"c{i}"))])
-    rows = drop_blank(titles).select(*CATALOG_COLUMNS, order.alias("_order"))
+    rows = titles.select(*CATALOG_COLUMNS, order.alias("_order"))
     filled = {c: F.when(~F.coalesce(is_blank(c), F.lit(True)), F.col(c)) for c in CATALOG_COLUMNS}
     at_type = f"_order.c{CATALOG_COLUMNS.index('type')}"
     heads = rows.groupBy("show_id").agg(
