@@ -160,16 +160,21 @@ ROLES = {"director": "person", "cast_members": "person", "country": "country", "
 NAME_TABLES = {"person": "people", "country": "countries", "genre": "genres"}
 
 
-def _credited(titles: DataFrame) -> DataFrame:
-    """Every name of every title with its role, kind and first place in a list."""
+def _credited(titles: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every name of every title with its role, kind and first place in a list, and the title's key.
+
+    The keys join whole rows, which are smaller than the names they hold, and
+    the names are grouped where that leaves them.
+    """
     names = [F.transform(token_list(c), lambda name, i: F.struct(
         F.lit(c).alias("role"), F.lit(kind).alias("kind"), name.alias("name"), (i + 1).cast("int").alias("position"))) for c, kind in ROLES.items()]
-    return (drop_blank(titles).select("show_id", F.explode(F.concat(*names)).alias("n")).select("show_id", "n.*")
-            .groupBy("show_id", "role", "kind", "name").agg(F.min("position").alias("position")))
+    return (drop_blank(titles).select("show_id", *ROLES).join(keys, "show_id")
+            .select("show_id", "title_key", F.explode(F.concat(*names)).alias("n")).select("show_id", "title_key", "n.*")
+            .groupBy("show_id", "title_key", "role", "kind", "name").agg(F.min("position").alias("position")))
 
 
 def linked_tables(titles: DataFrame, out_dir: str, earlier_dir: str | None = None) -> DataFrame:
-    """Write the tables ``titles``, ``people``, ``countries``, ``genres`` and ``links`` to ``out_dir``; return ``read_links``.
+    """Write the tables ``titles``, ``people``, ``countries``, ``genres`` and ``links`` to ``out_dir``; return the links with their texts.
 
     Titles and names known from the run in ``earlier_dir`` keep their keys, also
     if the catalog no longer has them; new ones get higher keys than all before.
@@ -177,21 +182,30 @@ def linked_tables(titles: DataFrame, out_dir: str, earlier_dir: str | None = Non
     tables as they were.
     """
     spark = titles.sparkSession
-    _credited(titles).write.mode("overwrite").parquet(f"{out_dir}/credited")
-    credited = spark.read.parquet(f"{out_dir}/credited")
-    found = {"titles": ("title_key", drop_blank(titles).select("show_id").distinct())} | {
-        table: ("name_key", credited.where(F.col("kind") == kind).select("name").distinct()) for kind, table in NAME_TABLES.items()}
-    known = {table: spark.read.parquet(f"{earlier_dir}/{table}") for table in found} if earlier_dir else {}
-    last = max([df.agg(F.max(found[table][0])).first()[0] or 0 for table, df in known.items()], default=0)
-    for table, (key, values) in found.items():
+    tables = {"titles": "title_key"} | dict.fromkeys(NAME_TABLES.values(), "name_key")
+    known = {table: spark.read.parquet(f"{earlier_dir}/{table}") for table in tables} if earlier_dir else {}
+    last = max([df.agg(F.max(tables[table])).first()[0] or 0 for table, df in known.items()], default=0)
+
+    def keyed(table: str, values: DataFrame) -> DataFrame:
+        nonlocal last
+        key = tables[table]
         if known:
             values = values.join(known[table], values.columns, "left_anti")
-        keyed = values.select((F.monotonically_increasing_id() + F.lit(last + 1)).alias(key), *values.columns)
-        (known[table].unionByName(keyed) if known else keyed).write.mode("overwrite").parquet(f"{out_dir}/{table}")
-        last = max(last, spark.read.parquet(f"{out_dir}/{table}").agg(F.max(key)).first()[0] or 0)
-    (credited.join(_names(spark, out_dir), ["kind", "name"]).join(spark.read.parquet(f"{out_dir}/titles"), "show_id")
-     .select("title_key", "name_key", "role", "position").write.mode("overwrite").parquet(f"{out_dir}/links"))
-    return read_links(spark, out_dir)
+        new = values.select((F.monotonically_increasing_id() + F.lit(last + 1)).alias(key), *values.columns)
+        (known[table].unionByName(new) if known else new).write.mode("overwrite").parquet(f"{out_dir}/{table}")
+        done = spark.read.parquet(f"{out_dir}/{table}")
+        last = max(last, done.agg(F.max(key)).first()[0] or 0)
+        return done
+
+    _credited(titles, keyed("titles", drop_blank(titles).select("show_id").distinct())).write.mode("overwrite").parquet(f"{out_dir}/credited")
+    credited = spark.read.parquet(f"{out_dir}/credited")
+    for kind, table in NAME_TABLES.items():
+        keyed(table, credited.where(F.col("kind") == kind).select("name").distinct())
+    (credited.join(_names(spark, out_dir), ["kind", "name"])
+     .select("show_id", "title_key", "role", "kind", "name", "name_key", "position").write.mode("overwrite").parquet(f"{out_dir}/named_links"))
+    named = spark.read.parquet(f"{out_dir}/named_links")
+    named.select("title_key", "name_key", "role", "position").write.mode("overwrite").parquet(f"{out_dir}/links")
+    return named
 
 
 def _names(spark: SparkSession, out_dir: str) -> DataFrame:
